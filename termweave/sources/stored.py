@@ -230,13 +230,15 @@ def run_summary(validated: DataFrame, kind: str) -> DataFrame:
 
 # ---------------------------------------------------------------- real folders
 
-def read_text_folders(spark: SparkSession, paths: list[str]) -> DataFrame:
+def read_text_folders(spark: SparkSession, paths: list[str], number_lines: bool = True) -> DataFrame:
     """Text lines of output folders as `run, part, line_no, line`.
 
     `run` is the folder's last path component and `part` the part file's
     name; hidden files such as `_SUCCESS` are skipped by Spark's listing.
-    Lines are numbered within their part file, in file order; a part file is
-    one task's output, so numbering it in one task is bounded by that task.
+    With `number_lines`, lines are numbered 1.. within their part file in
+    file order (a part file is one task's output, so numbering it in one
+    task is bounded by that task). Without it, `line_no` is only a unique,
+    order-preserving id, which is all validation and reading need.
     """
     raw = spark.read.text(paths)
     tagged = raw.select(
@@ -246,13 +248,13 @@ def read_text_folders(spark: SparkSession, paths: list[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("line"),
     )
+    if number_lines:
+        line_no = F.row_number().over(Window.partitionBy("_path").orderBy("_block", "_seq"))
+    else:
+        line_no = F.col("_seq")
     folder = F.regexp_extract(F.col("_path"), r"([^/]+)/[^/]+$", 1)
-    numbered = tagged.withColumn(
-        "line_no",
-        F.row_number().over(Window.partitionBy("_path").orderBy("_block", "_seq")).cast("bigint"),
-    )
-    return numbered.select(
+    return tagged.select(
         F.url_decode(folder).alias("run"),
         F.url_decode(F.col("_name")).alias("part"),
-        "line_no", "line",
+        line_no.cast("bigint").alias("line_no"), "line",
     )
