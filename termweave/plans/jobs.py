@@ -279,3 +279,15 @@ def run_comparison(spark: SparkSession, folder: str, run: str | None = None) ->
     return first_lines.join(fresh, "term", "full").select(
         chosen.alias("run"), "term", status.alias("status"), "stored_avg", "fresh_avg",
         F.when(F.col("stored_postings").isNotNull(), stored_docs).alias("stored_docs"), "fresh_docs")
+
+
+# ------------------------------------------------------------- incremental index
+
+def index_upsert(spark: SparkSession, folder: str, root: str | None = None,
+                 period: str = "quarter") -> DataFrame:
+    """Apply the listing's entries in landing order to a stored index; return the final index."""
+    from termweave.streaming.upsert import upsert_all
+
+    corpus = Corpus(spark, folder)
+    store = upsert_all(spark, corpus.entries, corpus.lines, root or scratch_path(spark, "upsert"), period)
+    return store.current_index()
