@@ -11,6 +11,7 @@ bounded by the number of shuffle partitions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,12 +26,16 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     so writing it produces part files whose name order is the row order.
     """
     checkpoint_dir(df.sparkSession)
-    tagged = (
+    sorted_rows = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # Persisting first lets the checkpoint write the rows computed once,
+    # instead of sorting them again for the checkpoint's own pass.
+    tagged = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     starts = (
         tagged.groupBy("_part")
         .agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first"))

@@ -4,8 +4,8 @@ Each job takes its input folder and output paths. Outputs are written with
 Spark's commit protocol, so a folder is only complete once it holds the
 `_SUCCESS` marker. An existing output is an error unless `overwrite` is
 asked for. Every job prints the first lines of what it wrote, as a user
-checks a run, and returns its result rows, parsed from the written lines
-(which are checkpointed when positioned, so nothing is recomputed).
+checks a run, and returns its result rows parsed back from the written
+folder, so the result is what was written.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from termweave.functions.ranking import with_global_position
 from termweave.functions.text import tab_fields
 from termweave.operators import index, scoring, terms
-from termweave.operators.ranking import ranking_input
 from termweave.plans.tables import Corpus, stored_lines
 from termweave.session import scratch_path
 from termweave.sources import folders, sinks, stored
@@ -56,27 +55,28 @@ def report_failures(failures: DataFrame, kind: str) -> list[tuple]:
 
 # ------------------------------------------------------------- program 1
 
-def index_job(corpus: Corpus, output: str, overwrite: bool = True) -> DataFrame:
-    """Build the inverted index of `corpus` and write it in term order to `output`.
+def index_job(corpus: Corpus, output: str, overwrite: bool = True) -> None:
+    """Build the inverted index of `corpus` and write it in term order to `output`."""
+    sinks.write_index(index.inverted_index(corpus.counts), output, _mode(overwrite))
 
-    Returns the written lines `position, term, line`.
-    """
-    return sinks.write_index(index.inverted_index(corpus.counts), output, _mode(overwrite))
+
+def _written_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).withColumnRenamed("value", "line")
 
 
 def parse_index_lines(lines: DataFrame) -> DataFrame:
-    """`term, avg_freq, postings_text` of freshly written index lines."""
+    """`term, avg_freq, postings_text` of written index lines."""
     return lines.select(
-        "term", _field(2).cast("double").alias("avg_freq"), _field(3).alias("postings_text"))
+        _field(1).alias("term"), _field(2).cast("double").alias("avg_freq"), _field(3).alias("postings_text"))
 
 
 def inverted_index_job(spark: SparkSession, folder: str, output: str | None = None,
                        overwrite: bool = True) -> DataFrame:
     """Program 1: index the corpus of `folder`, write it to `output`, show its first lines."""
     output = output or scratch_path(spark, "index")
-    written = index_job(Corpus(spark, folder), output, overwrite)
+    index_job(Corpus(spark, folder), output, overwrite)
     show_preview(spark, output)
-    return parse_index_lines(written)
+    return parse_index_lines(_written_lines(spark, output))
 
 
 # ------------------------------------------------------------- program 2
@@ -124,32 +124,33 @@ def index_and_rank_job(spark: SparkSession, folder: str, index_output: str | Non
     written = stored.read_text_folders(spark, [index_output], number_lines=False)
     report_failures(stored.failed_runs(stored.validate_index_lines(written)), "index")
     averages = stored.read_index(written).select("term", "avg_freq")
-    lines = sinks.write_ranking(averages, ranking_output, _mode(overwrite))
+    sinks.write_ranking(averages, ranking_output, _mode(overwrite))
     show_preview(spark, ranking_output)
-    return lines.select("position", "term", _field(2).cast("float").alias("avg_freq"))
+    return sinks.written_ranking(spark, ranking_output).select(
+        "position", "term", _field(2).cast("float").alias("avg_freq"))
 
 
 # ------------------------------------------------------------- program 3
 
 def parse_score_lines(lines: DataFrame) -> DataFrame:
     """`doc, term, tfidf` of written score lines."""
-    return lines.select("doc", "term", _field(3).cast("double").alias("tfidf"))
+    return lines.select(_field(1).alias("doc"), _field(2).alias("term"), _field(3).cast("double").alias("tfidf"))
 
 
-def weights_job(corpus: Corpus, output: str, overwrite: bool = True) -> DataFrame:
+def weights_job(corpus: Corpus, output: str, overwrite: bool = True) -> None:
     """TF-IDF job 1: write `doc, term, n, idf` lines (by term, then doc) to `output`."""
     weights = scoring.term_weights(corpus.counts, terms.idf(corpus.stats, corpus.n_docs))
-    return sinks.write_term_weights(weights, output, _mode(overwrite))
+    sinks.write_term_weights(weights, output, _mode(overwrite))
 
 
-def scores_job(spark: SparkSession, weights_folder: str, output: str, overwrite: bool = True) -> DataFrame:
+def scores_job(spark: SparkSession, weights_folder: str, output: str, overwrite: bool = True) -> None:
     """TF-IDF job 2: read every part of a weights folder, score it, write the scores by doc then term."""
     lines = stored.read_text_folders(spark, [weights_folder], number_lines=False)
     failures = report_failures(stored.failed_runs(stored.validate_weight_lines(lines)), "weights")
     if failures:
         raise ValueError(f"weights folder {weights_folder} has malformed lines: {failures[0]}")
     scores = scoring.tfidf_from_weights(stored.read_term_weights(lines), ["run"]).drop("run")
-    return sinks.write_tfidf(scores, output, _mode(overwrite))
+    sinks.write_tfidf(scores, output, _mode(overwrite))
 
 
 def tfidf_job(spark: SparkSession, folder: str, weights_output: str | None = None,
@@ -158,9 +159,9 @@ def tfidf_job(spark: SparkSession, folder: str, weights_output: str | None = Non
     weights_output = weights_output or scratch_path(spark, "weights")
     scores_output = scores_output or scratch_path(spark, "scores")
     weights_job(Corpus(spark, folder), weights_output, overwrite)
-    written = scores_job(spark, weights_output, scores_output, overwrite)
+    scores_job(spark, weights_output, scores_output, overwrite)
     show_preview(spark, scores_output)
-    return parse_score_lines(written)
+    return parse_score_lines(_written_lines(spark, scores_output))
 
 
 @dataclass
@@ -183,8 +184,8 @@ def resume_tfidf_job(spark: SparkSession, folder: str, weights_output: str,
     reuse = folders.is_complete(spark, weights_output)
     if not reuse:
         weights_job(Corpus(spark, folder), weights_output, overwrite=True)
-    written = scores_job(spark, weights_output, scores_output, overwrite=True)
-    return ResumeOutcome(reuse, parse_score_lines(written))
+    scores_job(spark, weights_output, scores_output, overwrite=True)
+    return ResumeOutcome(reuse, parse_score_lines(_written_lines(spark, scores_output)))
 
 
 def tfidf_scores_job(spark: SparkSession, folder: str, output_root: str | None = None,
@@ -194,36 +195,43 @@ def tfidf_scores_job(spark: SparkSession, folder: str, output_root: str | None =
     lines = stored_lines(spark, folder, "weight_lines")
     report_failures(stored.failed_runs(stored.validate_weight_lines(lines)), "weights")
     scores = scoring.tfidf_from_weights(stored.read_term_weights(lines), ["run"])
-    ordered = with_global_position(scores, [F.col("run").asc(), F.col("doc").asc(), F.col("term").asc()])
-    (ordered.select("run", "position", sinks.score_line(F.col("doc"), F.col("term"), F.col("tfidf")).alias("line"))
-     .sortWithinPartitions("run", "position").select("run", "line")
+    (scores.orderBy("run", "doc", "term")
+     .select("run", sinks.score_line(F.col("doc"), F.col("term"), F.col("tfidf")).alias("line"))
      .write.mode(_mode(overwrite)).partitionBy("run").text(output_root))
-    return ordered.select("run", "doc", "term", "tfidf")
+    written = spark.read.text(output_root).select("run", F.col("value").alias("line"))
+    return written.select("run", _field(1).alias("doc"), _field(2).alias("term"),
+                          _field(3).cast("double").alias("tfidf"))
 
 
 # ------------------------------------------------------------- sinks as queries
 
 def write_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the corpus index as text; returns `position, term, line`."""
-    return index_job(Corpus(spark, folder), output or scratch_path(spark, "index"), overwrite=False)
+    """Write the corpus index as text; returns the written `position, term, line`."""
+    output = output or scratch_path(spark, "index")
+    index_job(Corpus(spark, folder), output, overwrite=False)
+    return sinks.written_index(spark, output)
 
 
 def write_ranking(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the word-sort ranking as text; returns `position, term, line`."""
-    averages = terms.average_frequency(Corpus(spark, folder).stats)
-    return sinks.write_ranking(averages, output or scratch_path(spark, "ranking"))
+    """Write the word-sort ranking as text; returns the written `position, term, line`."""
+    output = output or scratch_path(spark, "ranking")
+    sinks.write_ranking(terms.average_frequency(Corpus(spark, folder).stats), output)
+    return sinks.written_ranking(spark, output)
 
 
 def write_term_weights(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the TF-IDF intermediate as text; returns `position, doc, term, line`."""
-    return weights_job(Corpus(spark, folder), output or scratch_path(spark, "weights"), overwrite=False)
+    """Write the TF-IDF intermediate as text; returns the written `position, doc, term, line`."""
+    output = output or scratch_path(spark, "weights")
+    weights_job(Corpus(spark, folder), output, overwrite=False)
+    return sinks.written_weights(spark, output)
 
 
 def write_tfidf(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the TF-IDF scores as text; returns `position, doc, term, line`."""
+    """Write the TF-IDF scores as text; returns the written `position, doc, term, line`."""
+    output = output or scratch_path(spark, "scores")
     corpus = Corpus(spark, folder)
-    scores = scoring.tfidf(corpus.counts, corpus.n_docs)
-    return sinks.write_tfidf(scores, output or scratch_path(spark, "scores"))
+    sinks.write_tfidf(scoring.tfidf(corpus.counts, corpus.n_docs), output)
+    return sinks.written_scores(spark, output)
 
 
 def index_preview(spark: SparkSession, folder: str) -> DataFrame:

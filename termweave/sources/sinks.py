@@ -1,20 +1,19 @@
 """Text sinks: tab-separated lines written in a global order.
 
-Each writer renders rows to a `line` with column expressions, gives every
-line its 1-based global position (see `with_global_position`) and writes
-the sorted partitions as part files, so reading the part files in name order
-gives the lines in order. Nothing is quoted or escaped: the text source and
+Each writer renders rows to a `line` with column expressions, sorts them
+and writes the sorted partitions as part files, so reading the part files
+in name order gives the lines in order. `lines_in_order` reads a folder
+back with every line's 1-based position. Nothing is quoted or escaped: the text source and
 sink are used, not CSV. An existing folder is an error unless
 `mode="overwrite"`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termweave.functions.numbers import java_number_text, two_decimals
-from termweave.functions.ranking import with_global_position
 from termweave.operators.ranking import rank_order, ranking_input
 
 WRITE_MODES = ("errorifexists", "overwrite")
@@ -40,64 +39,92 @@ def score_line(doc: Column, term: Column, score: Column) -> Column:
     return F.concat_ws("\t", doc, term, java_number_text(score.cast("double")))
 
 
-def write_lines(positioned: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the `line` column of an already positioned table as a text folder."""
+def write_sorted(lines: DataFrame, order: list[Column], path: str, mode: str = "errorifexists") -> None:
+    """Sort `lines` by `order` and write its `line` column as a text folder.
+
+    The sort range-partitions the rows, and each sorted partition becomes
+    one part file named by its partition number, so part-file name order is
+    the sort order. One pass: no positions are computed on the way.
+    """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
-    positioned.select("line").write.mode(mode).text(path)
+    lines.orderBy(*order).select("line").write.mode(mode).text(path)
+
+
+def lines_in_order(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text folder with their 1-based `position`: `position, line`.
+
+    Positions follow part files in name order, then file order. Each file
+    split is read in order within one task, so a line's place is its
+    split's offset (from a small per-split count, broadcast) plus its rank
+    inside the split; no task holds more than one split of lines at a time.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
+    )
+    splits = raw.groupBy("_file", "_block").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_seq").alias("_first"))
+    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_block", "_first",
+                            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    return raw.join(F.broadcast(offsets), ["_file", "_block"]).select(
+        (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint").alias("position"), "line")
+
+
+def _field(line: Column, i: int) -> Column:
+    return F.element_at(F.split(line, "\t", -1), i)
+
+
+def index_text(index: DataFrame) -> DataFrame:
+    """`term, line` of an inverted index."""
+    return index.select("term", index_line(F.col("term"), F.col("avg_freq"), F.col("postings_text")).alias("line"))
 
 
-def index_lines_in_order(index: DataFrame) -> DataFrame:
-    """`position, term, line` of an inverted index, in term order."""
-    lines = index.select("term", index_line(F.col("term"), F.col("avg_freq"), F.col("postings_text")).alias("line"))
-    return with_global_position(lines, [F.col("term").asc()]).select("position", "term", "line")
+def write_index(index: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write an inverted index as text lines in term order."""
+    write_sorted(index_text(index), [F.col("term").asc()], path, mode)
 
 
-def ranking_lines_in_order(averages: DataFrame) -> DataFrame:
-    """`position, term, line` of the word-sort ranking, in rank order."""
+def write_ranking(averages: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the ranking of `term, avg_freq` as text lines in rank order."""
     ranked = ranking_input(averages)
     lines = ranked.select("term", "avg_freq", ranking_line(F.col("term"), F.col("avg_freq")).alias("line"))
-    return with_global_position(lines, rank_order()).select("position", "term", "line")
+    write_sorted(lines, rank_order(), path, mode)
 
 
-def weight_lines_in_order(weights: DataFrame) -> DataFrame:
-    """`position, doc, term, line` of term weights, ordered by term then doc."""
+def write_term_weights(weights: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write term weights as text lines ordered by term, then doc."""
     lines = weights.select(
         "doc", "term", weight_line(F.col("doc"), F.col("term"), F.col("n"), F.col("idf")).alias("line"))
-    return with_global_position(lines, [F.col("term").asc(), F.col("doc").asc()]).select(
-        "position", "doc", "term", "line")
+    write_sorted(lines, [F.col("term").asc(), F.col("doc").asc()], path, mode)
 
 
-def score_lines_in_order(scores: DataFrame) -> DataFrame:
-    """`position, doc, term, line` of TF-IDF scores, ordered by doc then term."""
+def write_tfidf(scores: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write TF-IDF scores as text lines ordered by doc, then term."""
     lines = scores.select("doc", "term", score_line(F.col("doc"), F.col("term"), F.col("tfidf")).alias("line"))
-    return with_global_position(lines, [F.col("doc").asc(), F.col("term").asc()]).select(
-        "position", "doc", "term", "line")
+    write_sorted(lines, [F.col("doc").asc(), F.col("term").asc()], path, mode)
 
 
-def write_index(index: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write an inverted index in term order; returns the written `position, term, line`."""
-    lines = index_lines_in_order(index)
-    write_lines(lines, path, mode)
-    return lines
+def written_index(spark: SparkSession, path: str) -> DataFrame:
+    """`position, term, line` of a written index folder."""
+    return lines_in_order(spark, path).select("position", _field(F.col("line"), 1).alias("term"), "line")
 
 
-def write_ranking(averages: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write the ranking of `term, avg_freq` in rank order; returns `position, term, line`."""
-    lines = ranking_lines_in_order(averages)
-    write_lines(lines, path, mode)
-    return lines
+def written_ranking(spark: SparkSession, path: str) -> DataFrame:
+    """`position, term, line` of a written ranking folder."""
+    return written_index(spark, path)
 
 
-def write_term_weights(weights: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write term weights by term then doc; returns `position, doc, term, line`."""
-    lines = weight_lines_in_order(weights)
-    write_lines(lines, path, mode)
-    return lines
+def written_weights(spark: SparkSession, path: str) -> DataFrame:
+    """`position, doc, term, line` of a written weights folder."""
+    line = F.col("line")
+    return lines_in_order(spark, path).select("position", _field(line, 1).alias("doc"),
+                                              _field(line, 2).alias("term"), "line")
 
 
-def write_tfidf(scores: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write TF-IDF scores by doc then term; returns `position, doc, term, line`."""
-    lines = score_lines_in_order(scores)
-    write_lines(lines, path, mode)
-    return lines
+def written_scores(spark: SparkSession, path: str) -> DataFrame:
+    """`position, doc, term, line` of a written scores folder."""
+    return written_weights(spark, path)
