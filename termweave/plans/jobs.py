@@ -53,6 +53,18 @@ def report_failures(failures: DataFrame, kind: str) -> list[tuple]:
     return found
 
 
+def readable_runs(validated: DataFrame, kind: str) -> list[str]:
+    """Report every failed run and return the readable ones, from one per-run aggregate."""
+    readable = []
+    for row in stored.run_report(validated).collect():
+        if row.bad_lines:
+            bad = row.first_bad
+            print(f"{kind} run {row.run} failed: {bad.part} line {bad.line_no} ({bad.reason}): {bad.line!r}")
+        else:
+            readable.append(row.run)
+    return readable
+
+
 # ------------------------------------------------------------- program 1
 
 def index_job(corpus: Corpus, output: str, overwrite: bool = True) -> None:
@@ -121,9 +133,10 @@ def index_and_rank_job(spark: SparkSession, folder: str, index_output: str | Non
     index_output = index_output or scratch_path(spark, "index")
     ranking_output = ranking_output or scratch_path(spark, "ranking")
     index_job(Corpus(spark, folder), index_output, overwrite)
-    written = stored.read_text_folders(spark, [index_output], number_lines=False)
-    report_failures(stored.failed_runs(stored.validate_index_lines(written)), "index")
-    averages = stored.read_index(written).select("term", "avg_freq")
+    written = stored.validate_index_lines(
+        stored.read_text_folders(spark, [index_output], number_lines=False), copies=False)
+    runs = readable_runs(written, "index")
+    averages = stored.index_rows(written.filter(F.col("run").isin(runs))).select("term", "avg_freq")
     sinks.write_ranking(averages, ranking_output, _mode(overwrite))
     show_preview(spark, ranking_output)
     return sinks.written_ranking(spark, ranking_output).select(
@@ -145,11 +158,13 @@ def weights_job(corpus: Corpus, output: str, overwrite: bool = True) -> None:
 
 def scores_job(spark: SparkSession, weights_folder: str, output: str, overwrite: bool = True) -> None:
     """TF-IDF job 2: read every part of a weights folder, score it, write the scores by doc then term."""
-    lines = stored.read_text_folders(spark, [weights_folder], number_lines=False)
-    failures = report_failures(stored.failed_runs(stored.validate_weight_lines(lines)), "weights")
-    if failures:
-        raise ValueError(f"weights folder {weights_folder} has malformed lines: {failures[0]}")
-    scores = scoring.tfidf_from_weights(stored.read_term_weights(lines), ["run"]).drop("run")
+    lines = stored.validate_weight_lines(
+        stored.read_text_folders(spark, [weights_folder], number_lines=False), copies=False)
+    report = stored.run_report(lines).collect()
+    bad = [r for r in report if r.bad_lines]
+    if bad:
+        raise ValueError(f"weights folder {weights_folder} has malformed lines: {bad[0].first_bad}")
+    scores = scoring.tfidf_from_weights(stored.weight_rows(lines), ["run"]).drop("run")
     sinks.write_tfidf(scores, output, _mode(overwrite))
 
 

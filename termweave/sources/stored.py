@@ -28,12 +28,14 @@ from termweave.functions.text import tab_fields
 KEY = ["run", "part", "line_no"]
 
 
-def distinct_stored_lines(lines: DataFrame) -> DataFrame:
-    """One row per (run, part, line_no), with `fields` split from the line."""
-    return (
-        lines.select("run", "part", "line_no", "line").distinct()
-        .withColumn("fields", tab_fields(F.col("line")))
-    )
+def distinct_stored_lines(lines: DataFrame, copies: bool = True) -> DataFrame:
+    """One row per (run, part, line_no), with `fields` split from the line.
+
+    `copies=False` skips the dedup shuffle for lines that cannot repeat,
+    such as a folder just read with `read_text_folders`.
+    """
+    picked = lines.select("run", "part", "line_no", "line")
+    return (picked.distinct() if copies else picked).withColumn("fields", tab_fields(F.col("line")))
 
 
 def _field(i: int) -> Column:
@@ -52,13 +54,13 @@ def _strip_spaces(text: Column) -> Column:
 
 # ---------------------------------------------------------------- index lines
 
-def validate_index_lines(lines: DataFrame) -> DataFrame:
+def validate_index_lines(lines: DataFrame, copies: bool = True) -> DataFrame:
     """Stored index lines with `fields`, `valid` and `reason` (null when valid).
 
     Valid: at least 2 fields, and field 2 (surrounding white space ignored)
     a decimal number. Reason `fields` for fewer than 2 fields, else `average`.
     """
-    checked = distinct_stored_lines(lines)
+    checked = distinct_stored_lines(lines, copies)
     average_ok = matches_fully(_strip_spaces(_field(2)), DECIMAL_NUMBER)
     reason = (F.when(F.size("fields") < 2, F.lit("fields"))
               .when(~average_ok, F.lit("average")))
@@ -76,6 +78,16 @@ def readable_lines(validated: DataFrame) -> DataFrame:
     return validated.join(good, "run", "left_semi")
 
 
+def run_report(validated: DataFrame) -> DataFrame:
+    """Per run: `run, bad_lines` and `first_bad` (the first offending line, or null).
+
+    One small aggregate, for jobs that decide which runs to read.
+    """
+    first = F.min(F.when(~F.col("valid"), F.struct("part", "line_no", "line", "reason")))
+    return validated.groupBy("run").agg(
+        F.count_if(~F.col("valid")).alias("bad_lines"), first.alias("first_bad"))
+
+
 def failed_runs(validated: DataFrame) -> DataFrame:
     """One row per unreadable run, naming its first offending line and the reason."""
     first = F.min(F.struct("part", "line_no", "line", "reason"))
@@ -85,17 +97,22 @@ def failed_runs(validated: DataFrame) -> DataFrame:
     )
 
 
+def index_rows(validated: DataFrame) -> DataFrame:
+    """`run, part, line_no, term, avg_freq` of validated index lines."""
+    return validated.select(
+        *KEY,
+        _field(1).alias("term"),
+        _strip_spaces(_field(2)).try_cast("float").alias("avg_freq"),
+    )
+
+
 def read_index(lines: DataFrame) -> DataFrame:
     """Rows `run, part, line_no, term, avg_freq` of readable index runs.
 
     `term` is field 1 unchanged and `avg_freq` field 2 as a 32-bit float;
     further fields are ignored. A term on two lines gives two rows.
     """
-    return readable_lines(validate_index_lines(lines)).select(
-        *KEY,
-        _field(1).alias("term"),
-        _strip_spaces(_field(2)).try_cast("float").alias("avg_freq"),
-    )
+    return index_rows(readable_lines(validate_index_lines(lines)))
 
 
 def quarantine_index_lines(lines: DataFrame) -> DataFrame:
@@ -181,14 +198,14 @@ def stored_average_mismatch(lines: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- weight lines
 
-def validate_weight_lines(lines: DataFrame) -> DataFrame:
+def validate_weight_lines(lines: DataFrame, copies: bool = True) -> DataFrame:
     """Stored TF-IDF intermediate lines with `n_fields`, `valid` and `reason`.
 
     Valid: exactly 4 fields, field 3 an integer, field 4 a number as the JVM
     prints doubles (NaN and Infinity included). Reasons, in that order of
     checking: `fields`, `count`, `idf`.
     """
-    checked = distinct_stored_lines(lines).withColumn("n_fields", F.size("fields"))
+    checked = distinct_stored_lines(lines, copies).withColumn("n_fields", F.size("fields"))
     count_ok = matches_fully(_field(3), INTEGER_NUMBER) & _field(3).try_cast("bigint").isNotNull()
     idf_ok = matches_fully(_field(4), JAVA_DOUBLE)
     reason = (F.when(F.col("n_fields") != 4, F.lit("fields"))
@@ -197,9 +214,9 @@ def validate_weight_lines(lines: DataFrame) -> DataFrame:
     return checked.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
-def read_term_weights(lines: DataFrame) -> DataFrame:
-    """Rows `run, doc, term, n, idf` of readable intermediate runs, from all their parts."""
-    return readable_lines(validate_weight_lines(lines)).select(
+def weight_rows(validated: DataFrame) -> DataFrame:
+    """`run, doc, term, n, idf` of validated intermediate lines."""
+    return validated.select(
         "run",
         _field(1).alias("doc"),
         _field(2).alias("term"),
@@ -208,6 +225,11 @@ def read_term_weights(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_term_weights(lines: DataFrame) -> DataFrame:
+    """Rows `run, doc, term, n, idf` of readable intermediate runs, from all their parts."""
+    return weight_rows(readable_lines(validate_weight_lines(lines)))
+
+
 def quarantine_weight_lines(lines: DataFrame) -> DataFrame:
     """Invalid intermediate lines: `run, part, line_no, line, fields, reason`."""
     return (
