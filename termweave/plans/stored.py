@@ -63,3 +63,13 @@ def tfidf_from_weights(spark: SparkSession, folder: str) -> DataFrame:
     """TF-IDF scores of every readable stored intermediate run."""
     weights = stored.read_term_weights(_weight_lines(spark, folder))
     return scoring.tfidf_from_weights(weights, group=["run"])
+
+
+def index_run_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """One offending line per unreadable stored index run, with the reason."""
+    return stored.failed_runs(stored.validate_index_lines(_index_lines(spark, folder)))
+
+
+def weight_run_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """One offending line per unreadable stored intermediate run, with the reason."""
+    return stored.failed_runs(stored.validate_weight_lines(_weight_lines(spark, folder)))

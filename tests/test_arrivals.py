@@ -13,7 +13,7 @@ from termweave.plans import sql_text
 from tests.compare import assert_same_rows
 
 
-@pytest.mark.parametrize("name", ["first_seen_terms", "daily_new_terms", "hourly_token_volume"])
+@pytest.mark.parametrize("name", ["first_seen_terms", "daily_new_terms", "hourly_token_volume", "late_files"])
 def test_matches_sql(spark, sf01, name):
     assert_same_rows(getattr(arrival_plans, name)(spark, sf01), sf01, sql_text(name))
 

@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 STORED_QUERIES = [
     "read_index", "quarantine_index_lines", "read_term_weights", "quarantine_weight_lines",
     "parse_postings", "check_postings", "stored_average_mismatch", "index_run_summary",
-    "tfidf_from_weights",
+    "tfidf_from_weights", "index_run_failures", "weight_run_failures",
 ]
 
 
