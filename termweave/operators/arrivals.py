@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweave.functions.text import token_array
+from termweave.functions.times import utc_date, utc_hour
 from termweave.operators.terms import tokenize
 
 
@@ -29,9 +30,9 @@ def first_seen_terms(entries: DataFrame, doc_lines: DataFrame) -> DataFrame:
 
 def daily_new_terms(entries: DataFrame, first_seen: DataFrame) -> DataFrame:
     """Per UTC landing day with a document: `day, new_terms, documents`."""
-    arrivals = entries.groupBy(F.to_date("ingested_at").alias("day")).agg(
+    arrivals = entries.groupBy(utc_date(F.col("ingested_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("documents"))
-    new = first_seen.groupBy(F.to_date("first_seen").alias("day")).agg(
+    new = first_seen.groupBy(utc_date(F.col("first_seen")).alias("day")).agg(
         F.count(F.lit(1)).alias("new_terms"))
     return arrivals.join(new, "day", "left").select(
         "day", F.coalesce("new_terms", F.lit(0)).cast("bigint").alias("new_terms"), "documents")
@@ -50,7 +51,7 @@ def landing_watermarks(entries: DataFrame, delay: str = LATE_DELAY) -> DataFrame
     landing hour, so its size follows the time span, not the data; the
     running maximum over it is a small single-partition window.
     """
-    hours = entries.groupBy(F.date_trunc("hour", "ingested_at").alias("batch_hour")).agg(
+    hours = entries.groupBy(utc_hour(F.col("ingested_at")).alias("batch_hour")).agg(
         F.max("modified_at").alias("_latest"))
     earlier = Window.orderBy("batch_hour").rowsBetween(Window.unboundedPreceding, -1)
     return hours.select(
@@ -61,7 +62,7 @@ def classify_arrivals(entries: DataFrame, delay: str = LATE_DELAY) -> DataFrame:
     """Entries with `batch_hour`, `watermark` and `late` (written before the watermark)."""
     marks = landing_watermarks(entries, delay)
     return (
-        entries.withColumn("batch_hour", F.date_trunc("hour", "ingested_at"))
+        entries.withColumn("batch_hour", utc_hour(F.col("ingested_at")))
         .join(marks, "batch_hour")
         .withColumn("late", F.coalesce(F.col("modified_at") < F.col("watermark"), F.lit(False)))
     )
@@ -86,7 +87,7 @@ def hourly_token_volume(entries: DataFrame, doc_lines: DataFrame, delay: str = L
     )
     return (
         kept.join(per_file, "file_id", "left")
-        .groupBy(F.date_trunc("hour", "modified_at").alias("window_start"))
+        .groupBy(utc_hour(F.col("modified_at")).alias("window_start"))
         .agg(
             F.count(F.lit(1)).alias("files"),
             F.coalesce(F.sum("tokens"), F.lit(0)).cast("bigint").alias("tokens"),

@@ -9,13 +9,17 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # aggregations from runtime sizes (broadcasting only sides that measure under
-# the threshold, splitting skewed join partitions, coalescing small ones), and
-# all dates are UTC dates.
+# the threshold, splitting skewed join partitions, coalescing small ones),
+# all dates are UTC dates, and streaming state (the seen-lines set of the
+# landing-area streams grows with the corpus) lives in RocksDB on local disk
+# rather than on the executor heap.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

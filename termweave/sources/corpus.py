@@ -94,18 +94,23 @@ def read_corpus_dir(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(path)
     listed = raw.inputFiles()
-    entries = spark.createDataFrame(
-        [(p, p.rsplit("/", 1)[-1]) for p in listed], "url string, encoded string")
-    entries = entries.select(
-        F.xxhash64("url").alias("file_id"),
-        F.url_decode(F.regexp_replace("url", "[+]", "%2B")).alias("path"),
-        F.url_decode(F.regexp_replace("encoded", "[+]", "%2B")).alias("doc"),
-    ).withColumn("name", F.col("doc"))
+    entries = spark.createDataFrame([(p,) for p in listed], "url string").select(
+        F.xxhash64(_decoded_path("url")).alias("file_id"),
+        _decoded_path("url").alias("path"),
+    )
+    entries = entries.withColumn("doc", F.regexp_extract("path", "([^/]*)$", 1)).withColumn("name", F.col("doc"))
     lines = raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
+        F.xxhash64(_decoded_path("_metadata.file_path")).alias("file_id"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("value").alias("text"),
     )
     doc_lines = lines.join(entries.select("file_id", "doc"), "file_id").select(
         "doc", "file_id", "line_no", "text")
     return entries, doc_lines
+
+
+def _decoded_path(url: str) -> F.Column:
+    # File URLs arrive URL-encoded and as `file:/x` or `file:///x`; a literal
+    # `+` must survive decoding.
+    decoded = F.url_decode(F.regexp_replace(F.col(url), "[+]", "%2B"))
+    return F.regexp_replace(decoded, "^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")

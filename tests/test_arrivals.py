@@ -38,3 +38,12 @@ def test_watermark_drops_files_written_too_early(spark):
     rows = {r.window_start: (r.files, r.tokens, r.lines)
             for r in arrivals.hourly_token_volume(entries, lines).collect()}
     assert rows == {t(2026, 1, 2, 10, 0): (1, 2, 1), t(2026, 1, 1, 11, 0): (1, 3, 1), t(2026, 1, 1, 12, 0): (1, 0, 0)}
+
+
+@pytest.mark.parametrize("name", ["daily_new_terms", "hourly_token_volume"])
+def test_days_and_hours_are_utc_in_any_session_zone(spark, sf01, name):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same_rows(getattr(arrival_plans, name)(spark, sf01), sf01, sql_text(name))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
