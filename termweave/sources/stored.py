@@ -13,6 +13,8 @@ small aggregate joined back; no run is ever gathered into one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -255,28 +257,29 @@ def run_summary(validated: DataFrame, kind: str) -> DataFrame:
 def read_text_folders(spark: SparkSession, paths: list[str], number_lines: bool = True) -> DataFrame:
     """Text lines of output folders as `run, part, line_no, line`.
 
-    `run` is the folder's last path component and `part` the part file's
-    name; hidden files such as `_SUCCESS` are skipped by Spark's listing.
-    With `number_lines`, lines are numbered 1.. within their part file in
-    file order (a part file is one task's output, so numbering it in one
-    task is bounded by that task). Without it, `line_no` is only a unique,
-    order-preserving id, which is all validation and reading need.
+    Each path is one run's folder, and `run` is its last path component;
+    `part` is the part file's name. Hidden files such as `_SUCCESS` are
+    skipped by Spark's listing. With `number_lines`, lines are numbered 1..
+    within their part file in file order (a part file is one task's output,
+    so numbering it in one task is bounded by that task). Without it,
+    `line_no` is only a unique, order-preserving id, which is all validation
+    and reading need. Names are taken per folder and decoded only when they
+    hold escapes, so nothing per row parses paths.
     """
-    raw = spark.read.text(paths)
-    tagged = raw.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-        F.col("value").alias("line"),
-    )
+    frames = []
+    for path in paths:
+        run = path.rstrip("/").rsplit("/", 1)[-1]
+        name = F.col("_metadata.file_name")
+        frames.append(spark.read.text(path).select(
+            F.lit(run).alias("run"),
+            F.when(name.contains("%"), F.url_decode(name)).otherwise(name).alias("part"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_seq"),
+            F.col("value").alias("line"),
+        ))
+    tagged = reduce(DataFrame.unionByName, frames)
     if number_lines:
-        line_no = F.row_number().over(Window.partitionBy("_path").orderBy("_block", "_seq"))
+        line_no = F.row_number().over(Window.partitionBy("run", "part").orderBy("_block", "_seq"))
     else:
         line_no = F.col("_seq")
-    folder = F.regexp_extract(F.col("_path"), r"([^/]+)/[^/]+$", 1)
-    return tagged.select(
-        F.url_decode(folder).alias("run"),
-        F.url_decode(F.col("_name")).alias("part"),
-        line_no.cast("bigint").alias("line_no"), "line",
-    )
+    return tagged.select("run", "part", line_no.cast("bigint").alias("line_no"), "line")
