@@ -42,20 +42,27 @@ def tfidf_from_weights(weights: DataFrame, group: list[str] | None = None) -> Da
     )
 
 
-def tfidf(counts: DataFrame, n_docs: Column) -> DataFrame:
+def tfidf(counts: DataFrame, n_docs: Column, only_terms: DataFrame | None = None) -> DataFrame:
     """Scores of every (doc, term): `doc, term, tfidf`, unrounded.
 
     `n_docs` is the corpus size (a scalar subquery over the listing, or a
-    literal to score a slice against a larger collection).
+    literal to score a slice against a larger collection). With
+    `only_terms` (a `term` column), only those terms are scored: the IDF
+    table is cut to them first with an inner join, which the optimizer
+    keeps above the counting step (a semi join would be pushed below it and
+    fork the shared tokenizing shuffle), and the counts then meet that
+    small table before the document lengths.
     """
+    lengths = document_length(counts)
     idfs = idf(term_stats(counts), n_docs).select("term", "idf")
-    return (
-        counts.join(document_length(counts), "doc")
-        .join(idfs, "term")
-        .select(
-            "doc", "term",
-            ((F.col("n").cast("double") / F.col("doc_len").cast("double")) * F.col("idf")).alias("tfidf"),
-        )
+    if only_terms is None:
+        scored = counts.join(lengths, "doc").join(idfs, "term")
+    else:
+        idfs = idfs.join(only_terms.select("term").distinct(), "term")
+        scored = counts.join(idfs, "term").join(lengths, "doc")
+    return scored.select(
+        "doc", "term",
+        ((F.col("n").cast("double") / F.col("doc_len").cast("double")) * F.col("idf")).alias("tfidf"),
     )
 
 

@@ -27,7 +27,9 @@ def boolean_and_search(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best documents of each lookup by summed TF-IDF."""
     corpus = Corpus(spark, folder)
-    return search.ranked_search(lookups(spark, folder), scoring.tfidf(corpus.counts, corpus.n_docs))
+    asked = lookups(spark, folder)
+    scores = scoring.tfidf(corpus.counts, corpus.n_docs, only_terms=search.lookup_log_terms(asked))
+    return search.ranked_search(asked, scores)
 
 
 def unmatched_lookup_terms(spark: SparkSession, folder: str) -> DataFrame:
