@@ -67,7 +67,7 @@ def readable_runs(validated: DataFrame, kind: str) -> list[str]:
 
 # ------------------------------------------------------------- program 1
 
-def index_job(corpus: Corpus, output: str, overwrite: bool = True) -> None:
+def index_job(corpus: Corpus, output: str, overwrite: bool = False) -> None:
     """Build the inverted index of `corpus` and write it in term order to `output`."""
     sinks.write_index(index.inverted_index(corpus.counts), output, _mode(overwrite))
 
@@ -83,7 +83,7 @@ def parse_index_lines(lines: DataFrame) -> DataFrame:
 
 
 def inverted_index_job(spark: SparkSession, folder: str, output: str | None = None,
-                       overwrite: bool = True) -> DataFrame:
+                       overwrite: bool = False) -> DataFrame:
     """Program 1: index the corpus of `folder`, write it to `output`, show its first lines."""
     output = output or scratch_path(spark, "index")
     index_job(Corpus(spark, folder), output, overwrite)
@@ -109,7 +109,7 @@ def rank_runs(rows: DataFrame) -> DataFrame:
         "term", "avg_freq", "part", "line_no")
 
 
-def write_rankings(ranked: DataFrame, output_root: str, overwrite: bool = True) -> None:
+def write_rankings(ranked: DataFrame, output_root: str, overwrite: bool = False) -> None:
     """One ranking folder `run=<run>` per run under `output_root`, lines in rank order."""
     lines = ranked.select("run", "position", sinks.ranking_line(F.col("term"), F.col("avg_freq")).alias("line"))
     (lines.sortWithinPartitions("run", "position").select("run", "line")
@@ -117,7 +117,7 @@ def write_rankings(ranked: DataFrame, output_root: str, overwrite: bool = True)
 
 
 def word_sort_job(spark: SparkSession, folder: str, output_root: str | None = None,
-                  overwrite: bool = True) -> DataFrame:
+                  overwrite: bool = False) -> DataFrame:
     """Program 2: validate every stored index run, rank the readable ones, write one folder each."""
     output_root = output_root or scratch_path(spark, "rankings")
     lines = stored_lines(spark, folder, "index_lines")
@@ -128,7 +128,7 @@ def word_sort_job(spark: SparkSession, folder: str, output_root: str | None = No
 
 
 def index_and_rank_job(spark: SparkSession, folder: str, index_output: str | None = None,
-                       ranking_output: str | None = None, overwrite: bool = True) -> DataFrame:
+                       ranking_output: str | None = None, overwrite: bool = False) -> DataFrame:
     """Programs 1 and 2 chained: write the index, read it back, rank it and write the ranking."""
     index_output = index_output or scratch_path(spark, "index")
     ranking_output = ranking_output or scratch_path(spark, "ranking")
@@ -150,13 +150,13 @@ def parse_score_lines(lines: DataFrame) -> DataFrame:
     return lines.select(_field(1).alias("doc"), _field(2).alias("term"), _field(3).cast("double").alias("tfidf"))
 
 
-def weights_job(corpus: Corpus, output: str, overwrite: bool = True) -> None:
+def weights_job(corpus: Corpus, output: str, overwrite: bool = False) -> None:
     """TF-IDF job 1: write `doc, term, n, idf` lines (by term, then doc) to `output`."""
     weights = scoring.term_weights(corpus.counts, terms.idf(corpus.stats, corpus.n_docs))
     sinks.write_term_weights(weights, output, _mode(overwrite))
 
 
-def scores_job(spark: SparkSession, weights_folder: str, output: str, overwrite: bool = True) -> None:
+def scores_job(spark: SparkSession, weights_folder: str, output: str, overwrite: bool = False) -> None:
     """TF-IDF job 2: read every part of a weights folder, score it, write the scores by doc then term."""
     lines = stored.validate_weight_lines(
         stored.read_text_folders(spark, [weights_folder], number_lines=False), copies=False)
@@ -169,7 +169,7 @@ def scores_job(spark: SparkSession, weights_folder: str, output: str, overwrite:
 
 
 def tfidf_job(spark: SparkSession, folder: str, weights_output: str | None = None,
-              scores_output: str | None = None, overwrite: bool = True) -> DataFrame:
+              scores_output: str | None = None, overwrite: bool = False) -> DataFrame:
     """Program 3: count documents, write the weights, then score them and write the scores."""
     weights_output = weights_output or scratch_path(spark, "weights")
     scores_output = scores_output or scratch_path(spark, "scores")
@@ -184,27 +184,33 @@ class ResumeOutcome:
     """What a resumed TF-IDF run found and did."""
 
     reused_weights: bool
+    weights: str
     scores: DataFrame
 
 
-def resume_tfidf_job(spark: SparkSession, folder: str, weights_output: str,
-                     scores_output: str) -> ResumeOutcome:
-    """Rerun program 3 after a stop, with the same paths.
+def resume_tfidf_job(spark: SparkSession, folder: str, weights_root: str,
+                     scores_root: str) -> ResumeOutcome:
+    """Run program 3 so that it can be stopped and started again with the same paths.
 
-    A weights folder is reused only when it was committed completely;
-    otherwise it is rebuilt. The scores are always rewritten whole, so no
-    row of a stopped attempt survives, and readers only trust the scores
-    folder once its `_SUCCESS` marker exists.
+    Both outputs are written as numbered attempts under their roots. A
+    weights attempt is reused only when it was committed completely
+    (it holds `_SUCCESS`); otherwise a new one is written. The scores always
+    go to a new attempt, and readers take the newest complete one
+    (`latest_complete_attempt`), so no row of a stopped attempt is ever
+    read and nothing is deleted.
     """
-    reuse = folders.is_complete(spark, weights_output)
-    if not reuse:
-        weights_job(Corpus(spark, folder), weights_output, overwrite=True)
-    scores_job(spark, weights_output, scores_output, overwrite=True)
-    return ResumeOutcome(reuse, parse_score_lines(_written_lines(spark, scores_output)))
+    weights = folders.latest_complete_attempt(spark, weights_root)
+    reused = weights is not None
+    if not reused:
+        weights = folders.new_attempt(spark, weights_root)
+        weights_job(Corpus(spark, folder), weights)
+    scores = folders.new_attempt(spark, scores_root)
+    scores_job(spark, weights, scores)
+    return ResumeOutcome(reused, weights, parse_score_lines(_written_lines(spark, scores)))
 
 
 def tfidf_scores_job(spark: SparkSession, folder: str, output_root: str | None = None,
-                     overwrite: bool = True) -> DataFrame:
+                     overwrite: bool = False) -> DataFrame:
     """TF-IDF job 2 over every stored intermediate run: corrupt runs are reported and skipped."""
     output_root = output_root or scratch_path(spark, "run-scores")
     lines = stored_lines(spark, folder, "weight_lines")

@@ -42,6 +42,37 @@ def part_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(names, key=lambda p: p.rsplit("/", 1)[-1])
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under `path` (none when it does not exist)."""
+    if not exists(spark, path):
+        return []
+    hadoop_path, fs = _hadoop_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory())
+
+
+ATTEMPT_PREFIX = "attempt-"
+
+
+def new_attempt(spark: SparkSession, root: str) -> str:
+    """A fresh attempt folder under `root`, numbered after every existing one.
+
+    Outputs that may be retried are written as attempts and never replaced:
+    a stopped attempt stays as it was (without its marker) and is ignored.
+    """
+    numbers = [int(n[len(ATTEMPT_PREFIX):]) for n in subfolders(spark, root)
+               if n.startswith(ATTEMPT_PREFIX) and n[len(ATTEMPT_PREFIX):].isdigit()]
+    return f"{root.rstrip('/')}/{ATTEMPT_PREFIX}{max(numbers, default=0) + 1:05d}"
+
+
+def latest_complete_attempt(spark: SparkSession, root: str) -> str | None:
+    """The newest attempt under `root` that committed completely, if any."""
+    for name in reversed(subfolders(spark, root)):
+        path = f"{root.rstrip('/')}/{name}"
+        if name.startswith(ATTEMPT_PREFIX) and is_complete(spark, path):
+            return path
+    return None
+
+
 def head_lines(spark: SparkSession, path: str, k: int = 100) -> DataFrame:
     """The first `k` lines of a text folder, part files read in name order: `position, line`.
 
