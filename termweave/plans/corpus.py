@@ -103,11 +103,11 @@ def tfidf_by_path(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # The collection size that `tfidf_with_corpus_size` scores against.
-REFERENCE_COLLECTION_SIZE = 1_000_000
+LARGER_COLLECTION_SIZE = 1_000_000
 
 
 def tfidf_with_corpus_size(spark: SparkSession, folder: str,
-                           n_docs: int = REFERENCE_COLLECTION_SIZE) -> DataFrame:
+                           n_docs: int = LARGER_COLLECTION_SIZE) -> DataFrame:
     """TF-IDF with the corpus size given instead of counted."""
     return scoring.tfidf(Corpus(spark, folder).counts, F.lit(n_docs).cast("bigint"))
 
