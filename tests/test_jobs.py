@@ -262,3 +262,8 @@ def test_corpus_reuses_one_tokenizing_shuffle(spark, sf01):
     scores.collect()
     plan = scores._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ReusedExchange") >= 2
+
+
+@pytest.mark.parametrize("name", ["inverted_index_job", "tfidf_job", "word_sort_job", "tfidf_scores_job"])
+def test_jobs_match_sql_on_odd_rows(spark, odd, name):
+    assert_same_rows(getattr(jobs, name)(spark, odd), odd, sql_text(name), digits=9)
