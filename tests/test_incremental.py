@@ -72,3 +72,9 @@ def test_upsert_replaces_versions_and_replays_cleanly(spark, scratch):
     want = {r.term: (r.avg_freq, r.postings_text) for r in index.inverted_index(want_counts).collect()}
     assert got == want
     assert "old" not in got and "stale" not in got
+
+
+def test_upsert_matches_the_snapshot_index_on_odd_rows(spark, odd):
+    from termweave.plans import jobs, sql_text
+    from tests.compare import assert_same_rows
+    assert_same_rows(jobs.index_upsert(spark, odd), odd, sql_text("index_upsert"))
