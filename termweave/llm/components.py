@@ -66,34 +66,36 @@ def connected(edges: DataFrame) -> DataFrame:
     `root` is the smallest node of the group. Every node of an edge between two different
     nodes is in the result; null nodes are not. Each round ties all neighbours of a node to
     the smallest one, first the larger ones and then the smaller ones, until only stars are
-    left. That takes about as many rounds as the longest chain has digits in base two.
+    left, which takes about as many rounds as the longest chain has digits in base two.
     Every round is written to the shared checkpoint folder, so a lost executor costs one round.
     """
     spark = edges.sparkSession
 
-    def stored(df: DataFrame) -> tuple[DataFrame, tuple]:
+    def stored(df: DataFrame) -> DataFrame:
         path = scratch_path(spark, "edges")
         df.distinct().write.parquet(path)
-        kept = spark.read.parquet(path)
-        mark = kept.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        return kept, tuple(mark)
+        return spark.read.parquet(path)
+
+    def only_stars(pairs: DataFrame) -> bool:
+        """Whether every `a` has one `b`, which is no `a` itself."""
+        ends = pairs.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            pairs.select("b", F.lit(0), F.lit(1)))
+        used = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        return used.where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).isEmpty()
 
     def smallest(directed: DataFrame) -> DataFrame:
         return directed.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
 
     pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"),
                          (F.col("a") != F.col("b")).alias("two")).where("two").select("a", "b")
-    pairs, mark = stored(pairs)
-    while mark[0]:
+    pairs = stored(pairs)
+    while not only_stars(pairs):
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = both.join(smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         larger = larger.union(smallest(both).where("least < a").select("a", F.col("least").alias("b")))
         least = smallest(larger)
         smaller = larger.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        pairs, new = stored(smaller.union(least.select("a", F.col("least").alias("b"))))
-        if new == mark:
-            break
-        mark = new
+        pairs = stored(smaller.union(least.select("a", F.col("least").alias("b"))))
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         pairs.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 

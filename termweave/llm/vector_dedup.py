@@ -47,6 +47,21 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
         pack, "vec_id long, label string, size int, vector binary")
 
 
+def apart(vectors: np.ndarray, most: float) -> np.ndarray:
+    """The rows whose cosine with every row kept before them is at most `most`.
+
+    A large group of near copies would otherwise give many pivots that lie close together,
+    and chance would decide which of them are nearest.
+    """
+    kept = np.zeros(vectors.shape)
+    count = 0
+    for row in vectors:
+        if not count or (kept[:count] @ row).max() <= most:
+            kept[count] = row
+            count += 1
+    return kept[:count]
+
+
 def link_vectors(embeddings: DataFrame, *, threshold: float = 0.93, nearest: int = 8, shared: int = 2,
                  block_rows: int = 1000) -> DataFrame:
     """Link vectors of the same label whose cosine is at least `threshold`.
@@ -59,7 +74,7 @@ def link_vectors(embeddings: DataFrame, *, threshold: float = 0.93, nearest: int
     vec_id keeps its nulls and stays. Other columns are ignored.
 
     The pivots are a sample of the vectors, four times the square root of their number but
-    at most 8192. Every vector is indexed. Candidates share at least `shared` of their
+    at most 8192, without those close to another one. Every vector is indexed. Candidates share at least `shared` of their
     `nearest` pivots; a few links below that overlap may be missed, none is invented.
     """
     spark = embeddings.sparkSession
@@ -73,7 +88,7 @@ def link_vectors(embeddings: DataFrame, *, threshold: float = 0.93, nearest: int
     for size, rows in items.groupBy("size").count().collect():
         wanted = min(8192, max(64, 4 * isqrt(rows)))
         sample = items.where(F.col("size") == size).orderBy(F.xxhash64("vector"), "vector").limit(wanted)
-        pivots[size] = unit_rows([row[0] for row in sample.select("vector").distinct().collect()])
+        pivots[size] = apart(unit_rows(sorted({row[0] for row in sample.select("vector").collect()})), 0.8)
     index = spark.sparkContext.broadcast(pivots)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
