@@ -17,8 +17,8 @@ from functools import lru_cache
 
 import numpy as np
 
-SPACE_AFTER_SPACE = re.compile(r"\s ")
 SPACED_CHUNKS = re.compile(r"\s*\S+|\s+")
+ANY_SPACE = re.compile(r"\s")
 
 
 class ChunkTable:
@@ -31,10 +31,10 @@ class ChunkTable:
 
     def join(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of each text, given as its chunks."""
-        missing = {chunk for chunks in texts for chunk in chunks}.difference(self.ids)
+        missing = set().union(*texts).difference(self.ids)
         if len(self.ids) + len(missing) > self.limit:
             self.ids = {}
-            missing = {chunk for chunks in texts for chunk in chunks}
+            missing = set().union(*texts)
         new = list(missing)
         self.ids.update(zip(new, self.encode(new), strict=True))
         find = self.ids.__getitem__
@@ -42,15 +42,18 @@ class ChunkTable:
 
 
 def byte_level_chunks(text: str) -> list[str]:
-    """Pieces of `text` that a byte-level tokenizer never merges across.
-
-    Its split pattern always starts a new token where white space follows other
-    characters, and keeps one space with the word after it.
+    """Keys of the pieces of `text` that a byte-level tokenizer never merges across.
+
+    Its split pattern always starts a new token where white space follows other characters,
+    and keeps one space, but not a line break, with the word after it. So a text whose
+    words stand one space or line break apart is simply split at its spaces: a key is a
+    word that has a space before it, or a line break and the word after it. The text is taken
+    to begin with a line break, which `encode_texts` removes again. Other texts have keys of a
+    zero character and the piece as it is.
     """
-    if SPACE_AFTER_SPACE.search(text) or text[:1] == " ":
-        return SPACED_CHUNKS.findall(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]] if text else []
+    if " ".join(text.split()) != text.replace("\n", " ") or "\0" in text:
+        return ["\n", *["\0" + chunk for chunk in SPACED_CHUNKS.findall(text)]]
+    return ("\n" + text.replace("\n", " \n")).split(" ")
 
 
 def word_chunks(text: str) -> list[str]:
@@ -58,43 +61,71 @@ def word_chunks(text: str) -> list[str]:
     return [word for word in text.replace("\n", " ").split(" ") if word]
 
 
-def _joined_encoder(path: str, separator: str, alone: str) -> Callable[[list[str]], list[bytes]]:
+class JoinedEncoder:
     """Encodes many chunks as one text, cut again at the separator's own id.
 
-    One call for many chunks saves most of the library's cost per call. Chunks that
-    the pattern `alone` finds something in could touch a separator, so each of those
-    is encoded by itself.
+    One call for many chunks saves most of the library's cost per call.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    find_alone = re.compile(alone).search
-
-    def ids_of(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4")
-                for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    mark = ids_of([separator])[0]
-
-    def encode(chunks: list[str]) -> list[bytes]:
-        out: list[bytes | None] = [None] * len(chunks)
-        single = [i for i, chunk in enumerate(chunks) if find_alone(chunk)]
-        for i, ids in zip(single, ids_of([chunks[i] for i in single]), strict=True):
-            out[i] = ids.tobytes()
-        joined = [i for i, ids in enumerate(out) if ids is None]
-        for start in range(0, len(joined), 50_000):
-            part = joined[start:start + 50_000]
-            ids = ids_of([separator.join([chunks[i] for i in part])])[0]
-            ends = [*(np.flatnonzero(ids == mark[0]) * 4).tolist(), len(ids) * 4]
-            if len(ends) != len(part):
-                raise ValueError(f"{path}: the separator {separator!r} does not stand alone")
-            raw, begin = ids.tobytes(), 0
-            for i, stop in zip(part, ends, strict=True):
-                out[i] = raw[begin:stop]
+
+    def __init__(self, path: str, separator: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        self.path = path
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.separator = separator
+        self.mark = self.alone([separator])[0]
+
+    def alone(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes()
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def joined(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of texts that neither hold a separator nor merge with one."""
+        for start in range(0, len(texts), 50_000):
+            part = texts[start:start + 50_000]
+            raw = self.alone([self.separator.join(part)])[0]
+            marks = np.flatnonzero(np.frombuffer(raw, "<u4") == int.from_bytes(self.mark, "little")) * 4
+            if len(marks) != len(part) - 1:
+                raise ValueError(f"{self.path}: the separator {self.separator!r} does not stand alone")
+            begin = 0
+            for stop in [*marks.tolist(), len(raw)]:
+                yield raw[begin:stop]
                 begin = stop + 4
-        return out
+
+
+def byte_level_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
+    """Ids of the keys that `byte_level_chunks` makes."""
+    encoder = JoinedEncoder(path, "\n")
+
+    def encode(keys: list[str]) -> list[bytes]:
+        found: dict[str, bytes] = {}
+        words, openings, others = [], [], []
+        for key in keys:
+            if key[:1] == "\0" or key == "\n":
+                others.append(key)
+            else:
+                (openings if key[0] == "\n" else words).append(key)
+        found.update(zip(words, encoder.joined([" " + key for key in words]), strict=True))
+        found.update(zip(openings, (encoder.mark + ids for ids in encoder.joined([key[1:] for key in openings])),
+                         strict=True))
+        found.update(zip(others, encoder.alone([key.removeprefix("\0") for key in others]), strict=True))
+        return [found[key] for key in keys]
+
+    return encode
+
+
+def word_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
+    """Ids of words, for tokenizers that drop white space."""
+    encoder = JoinedEncoder(path, " \0 ")
+
+    def encode(words: list[str]) -> list[bytes]:
+        others = [word for word in words if "\0" in word or ANY_SPACE.search(word)]
+        found = dict(zip(others, encoder.alone(others), strict=True))
+        plain = [word for word in words if word not in found]
+        found.update(zip(plain, encoder.joined(plain), strict=True))
+        return [found[word] for word in words]
 
     return encode
 
@@ -102,9 +133,7 @@ def _joined_encoder(path: str, separator: str, alone: str) -> Callable[[list[str
 @lru_cache(maxsize=4)
 def tokenizer_table(path: str, drops_space: bool) -> ChunkTable:
     """One table per task process for the tokenizer file at `path`."""
-    if drops_space:
-        return ChunkTable(_joined_encoder(path, " \0 ", r"[\s\0]"))
-    return ChunkTable(_joined_encoder(path, "\n", r"^[^ ]|\s$|.\s|\n"))
+    return ChunkTable(word_encoder(path) if drops_space else byte_level_encoder(path))
 
 
 def encode_texts(texts: list[str | None], path: str, end_id: int, drops_space: bool) -> Iterator[bytes]:
@@ -117,12 +146,13 @@ def encode_texts(texts: list[str | None], path: str, end_id: int, drops_space: b
     table = tokenizer_table(path, drops_space)
     split = word_chunks if drops_space else byte_level_chunks
     end = end_id.to_bytes(4, "little")
+    skip = 0 if drops_space else 4  # the id of the line break before a byte-level text
     part: list[list[str]] = []
     size = 0
     for text in texts:
         part.append(split(text or ""))
         size += len(text or "")
         if size > 4_000_000:
-            yield from (ids + end for ids in table.join(part))
+            yield from (ids[skip:] + end for ids in table.join(part))
             part, size = [], 0
-    yield from (ids + end for ids in table.join(part))
+    yield from (ids[skip:] + end for ids in table.join(part))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-LANES = 1024
+LANES = 4096
 LOW = np.uint64(1 << 31)  # states stay in [2**31, 2**63) and spill 32 bits at a time
 WORD = np.uint64(32)
 
@@ -27,7 +27,9 @@ class FrequencyTable:
     @classmethod
     def of(cls, tokens: np.ndarray) -> FrequencyTable:
         """The table that fits `tokens`; every id in them gets at least one slot."""
-        ids, counts = np.unique(tokens, return_counts=True)
+        counts = np.bincount(tokens)
+        ids = np.flatnonzero(counts)
+        counts = counts[ids]
         bits = max(12, int(len(ids)).bit_length() + 3)
         slots = 1 << bits
         shares = np.maximum(1, counts * slots // max(1, len(tokens)))

@@ -81,7 +81,7 @@ def read_blocks(folder: str, name: str) -> Iterator[tuple[np.ndarray, np.ndarray
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, *,
                  shard_bytes: int = 16_000_000, file_tokens: int = 4_000_000,
-                 block_tokens: int = 262_144) -> DataFrame:
+                 block_tokens: int = 1_048_576) -> DataFrame:
     """Encode every text of `docs` (doc_id, text) and write token files into `folder`.
 
     A null text is empty and has only the end id. Rows without a doc_id are left out, since
