@@ -18,7 +18,6 @@ from functools import lru_cache
 import numpy as np
 
 SPACED_CHUNKS = re.compile(r"\s*\S+|\s+")
-ANY_SPACE = re.compile(r"\s")
 
 
 class ChunkTable:
@@ -58,7 +57,10 @@ def byte_level_chunks(text: str) -> list[str]:
 
 def word_chunks(text: str) -> list[str]:
     """The words of `text`, for tokenizers that drop white space."""
-    return [word for word in text.replace("\n", " ").split(" ") if word]
+    # Python also splits at these separators, which are no white space in Unicode.
+    if any(mark in text for mark in "\x1c\x1d\x1e\x1f"):
+        return [word for word in text.replace("\n", " ").split(" ") if word]
+    return text.split()
 
 
 class JoinedEncoder:
@@ -121,7 +123,7 @@ def word_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     encoder = JoinedEncoder(path, " \0 ")
 
     def encode(words: list[str]) -> list[bytes]:
-        others = [word for word in words if "\0" in word or ANY_SPACE.search(word)]
+        others = [word for word in words if "\0" in word]
         found = dict(zip(others, encoder.alone(others), strict=True))
         plain = [word for word in words if word not in found]
         found.update(zip(plain, encoder.joined(plain), strict=True))
