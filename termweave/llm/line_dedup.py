@@ -1,6 +1,6 @@
 """Removing runs of lines that stand earlier in the corpus, found by winnowing.
 
-Every stretch of lines that reaches `least_words` words is a window. The line with the
+Every shortest stretch of lines with `least_words` words is a window. The line with the
 smallest hash in a window is its fingerprint, so two texts that share a window also share
 a fingerprint. Only windows whose fingerprint stands in more than one place are looked at
 further: the lines on both sides of the fingerprint are compared, and of equal windows all
@@ -29,13 +29,22 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def windows_of(lines: DataFrame, least_words: int) -> DataFrame:
-    """The shortest stretch from each line on with at least `least_words` words, and its fingerprint."""
-    stretch = Window.partitionBy("doc_id").orderBy("before").rangeBetween(0, least_words - 1)
-    return lines.select(
-        "doc_id", F.col("line").alias("first"), F.max("line").over(stretch).alias("last"),
-        F.min("hash").over(stretch).alias("fingerprint"), F.sum("words").over(stretch).alias("words"),
-        F.xxhash64(F.collect_list("hash").over(stretch), F.sum("words").over(stretch)).alias("content"),
-    ).where(F.col("words") >= least_words).drop("words")
+    """The shortest stretches with at least `least_words` words from each line on, and up to each line.
+
+    Together they cover every line of every longer stretch. A stretch has its first and last line,
+    its fingerprint, and `content`, which is equal for equal lines in the same order.
+    """
+    lines = lines.withColumn("after", F.col("before") + F.col("words"))
+    doc = Window.partitionBy("doc_id")
+    stretches = [
+        F.struct(F.min("line").over(frame).alias("first"), F.max("line").over(frame).alias("last"),
+                 F.min("hash").over(frame).alias("fingerprint"), F.sum("words").over(frame).alias("words"),
+                 F.xxhash64(F.collect_list("hash").over(frame)).alias("content"))
+        for frame in (doc.orderBy("before").rangeBetween(0, least_words - 1),
+                      doc.orderBy("after").rangeBetween(1 - least_words, 0))]
+    found = lines.select("doc_id", F.array(*stretches).alias("found"))
+    return found.select("doc_id", F.explode("found").alias("w")).select("doc_id", "w.*").where(
+        F.col("words") >= least_words).drop("words")
 
 
 def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:

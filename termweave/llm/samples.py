@@ -16,8 +16,13 @@ def labelled_sample(docs: DataFrame, label: str, per_label: int, chars: int) ->
     """
     rows = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull() & F.col(label).isNotNull())
     order = F.xxhash64("doc_id")
-    first = Window.partitionBy(label).orderBy(order, "doc_id")
-    picked = rows.select("doc_id", label).withColumn("_rank", F.row_number().over(first)).where(
+    # Of frequent labels, only rows with a small hash are ranked, so no task ranks a whole label.
+    counts = rows.groupBy(label).count().collect()
+    share = F.coalesce(*[F.when(F.col(label) == value, F.lit(min(1.0, (2 * per_label + 50) / n)))
+                         for value, n in counts], F.lit(0.0))
+    few = rows.where(F.pmod(order, F.lit(1 << 30)) < share * (1 << 30))
+    first = Window.partitionBy(label).orderBy(F.pmod(order, F.lit(1 << 30)), "doc_id")
+    picked = few.select("doc_id", label).withColumn("_rank", F.row_number().over(first)).where(
         F.col("_rank") <= per_label)
     ids = [row[0] for row in picked.select("doc_id").collect()]
     start = F.pmod(order, F.greatest(F.length("text") - chars, F.lit(0)) + 1).cast("int") + 1
