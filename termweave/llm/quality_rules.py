@@ -88,8 +88,11 @@ def passes(policy: str, failed: Column) -> Column:
 
 def keep_passing(docs: DataFrame, policy: str) -> DataFrame:
     """The rows of `docs` that pass a policy, with all their columns."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return ledger(rows, "row").where(passes(policy, F.col("failed_rules"))).select("row.*")
+    rows = ledger(docs.select(F.struct("*").alias("row"), "text"), "row")
+    # The optimizer would move a filter on plain columns below their computation, and repeat that
+    # computation for every word. It leaves a filter on generated rows where it is.
+    entries = rows.select("row", F.explode(F.array("failed_rules")).alias("failed"))
+    return entries.where(passes(policy, F.col("failed"))).select("row.*")
 
 
 def ablation(entries: DataFrame, policy: str) -> DataFrame:
