@@ -50,4 +50,4 @@ def java_number_text(value: Column) -> Column:
 
 def matches_fully(text: Column, pattern: str) -> Column:
     """True when the whole of `text` matches `pattern` (false for null)."""
-    return F.coalesce(text.rlike(f"^(?:{pattern})$"), F.lit(False))
+    return F.coalesce(text.rlike(f"\\A(?:{pattern})\\z"), F.lit(False))

@@ -36,7 +36,7 @@ def strip_leading_bom(text: Column, line_no: Column) -> Column:
 
 def drop_trailing_tabs(line: Column) -> Column:
     """Remove every tab at the end of a stored text line."""
-    return F.regexp_replace(line, "\t+$", "")
+    return F.regexp_replace(line, "\t+\\z", "")
 
 
 def tab_fields(line: Column) -> Column:

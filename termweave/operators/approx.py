@@ -45,9 +45,10 @@ def _misra_gries(counters: int):
     """A per-partition Misra-Gries summary over batches of terms.
 
     Each Arrow batch is counted exactly (vectorized), added to the running
-    counters, and whenever more than `counters` terms are held, every count
-    is lowered by the (counters + 1)-th largest and non-positive ones are
-    dropped. Memory stays within `counters` terms plus one batch.
+    counters, and whenever more than `counters` terms are held, the largest
+    stay and every count is lowered by the (counters + 1)-th largest, to
+    zero at least. Terms at zero stay held, so that a flat vocabulary still
+    gives terms. Memory stays within `counters` terms plus one batch.
     """
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = pd.Series(dtype="int64")
@@ -55,8 +56,8 @@ def _misra_gries(counters: int):
             counts = batch["term"].value_counts()
             held = held.add(counts, fill_value=0).astype("int64")
             if len(held) > counters:
-                cut = held.nlargest(counters + 1).iloc[-1]
-                held = held[held > cut] - cut
+                largest = held.nlargest(counters + 1)
+                held = (largest.iloc[:-1] - largest.iloc[-1]).clip(lower=0)
         yield pd.DataFrame({"term": held.index.astype(object), "count": held.values.astype("int64")})
     return summarize
 

@@ -136,6 +136,8 @@ def index_and_rank_job(spark: SparkSession, folder: str, index_output: str | Non
     written = stored.validate_index_lines(
         stored.read_text_folders(spark, [index_output], number_lines=False), copies=False)
     runs = readable_runs(written, "index")
+    if not runs and not written.isEmpty():
+        raise ValueError(f"the index written to {index_output} has malformed lines")
     averages = stored.index_rows(written.filter(F.col("run").isin(runs))).select("term", "avg_freq")
     sinks.write_ranking(averages, ranking_output, _mode(overwrite))
     show_preview(spark, ranking_output)
@@ -219,7 +221,9 @@ def tfidf_scores_job(spark: SparkSession, folder: str, output_root: str | None =
     (scores.orderBy("run", "doc", "term")
      .select("run", sinks.score_line(F.col("doc"), F.col("term"), F.col("tfidf")).alias("line"))
      .write.mode(_mode(overwrite)).partitionBy("run").text(output_root))
-    written = spark.read.text(output_root).select("run", F.col("value").alias("line"))
+    # A declared schema keeps run names such as `001` as they are.
+    written = spark.read.schema("value string, run string").text(output_root).select(
+        "run", F.col("value").alias("line"))
     return written.select("run", _field(1).alias("doc"), _field(2).alias("term"),
                           _field(3).cast("double").alias("tfidf"))
 

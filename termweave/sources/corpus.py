@@ -56,40 +56,13 @@ def document_entries(files: DataFrame, doc_key: str = "name") -> DataFrame:
         "modified_at", "ingested_at")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """`df` spread round-robin over the default parallelism when its scan has fewer tasks.
-
-    A small table stored as one large row group is read by one task, which
-    would then also tokenize every line; a large input already has many
-    splits and is left alone.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_id, line_no): a re-read line counts once.
 
-    Copies carry the same text, so only the keys decide which rows to
-    drop. A first pass counts the keys alone (two narrow columns, combined
-    map-side), which gives the usually small set of repeated keys. Lines with
-    a unique key then go on without their text being shuffled: the repeated
-    keys are joined in, broadcast when they measure small. Only the rows of
-    repeated keys are deduplicated, by a hash aggregate whose map-side step
-    collapses even a key copied a great many times.
+    Copies carry the same text, so whole rows are compared. Copies met by one task are
+    dropped before the shuffle, which also deals the lines of a large file over many tasks.
     """
-    keyed = spread(lines.select("file_id", "line_no", "text"))
-    repeated_keys = (
-        keyed.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
-        .filter(F.col("_copies") > 1)
-        .select("file_id", "line_no", F.lit(True).alias("_repeated"))
-    )
-    flagged = keyed.join(repeated_keys, ["file_id", "line_no"], "left")
-    single = flagged.filter(F.col("_repeated").isNull()).drop("_repeated")
-    repeated = flagged.filter(F.col("_repeated")).drop("_repeated").distinct()
-    return single.unionByName(repeated)
+    return lines.select("file_id", "line_no", "text").distinct()
 
 
 def read_corpus(files: DataFrame, lines: DataFrame, doc_key: str = "name",

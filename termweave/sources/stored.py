@@ -127,11 +127,11 @@ def _entries(postings_field: Column) -> Column:
 
 
 def _entry_doc(entry: Column) -> Column:
-    return F.when(entry.contains(":"), F.regexp_extract(entry, r"^(.*):[^:]*$", 1)).otherwise(entry)
+    return F.when(entry.contains(":"), F.regexp_extract(entry, r"(?s)\A(.*):[^:]*\z", 1)).otherwise(entry)
 
 
 def _entry_count(entry: Column) -> Column:
-    after = F.when(entry.contains(":"), F.regexp_extract(entry, r":([^:]*)$", 1))
+    after = F.when(entry.contains(":"), F.regexp_extract(entry, r":([^:]*)\z", 1))
     return F.when(matches_fully(after, INTEGER_NUMBER), after.try_cast("bigint"))
 
 
