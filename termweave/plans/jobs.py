@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from termweave.functions.ranking import with_global_position
 from termweave.functions.text import tab_fields
 from termweave.operators import index, scoring, terms
-from termweave.plans.tables import Corpus, stored_lines
+from termweave.plans.tables import Corpus, DirectoryCorpus, stored_lines
 from termweave.session import scratch_path
 from termweave.sources import folders, sinks, stored
 
@@ -53,18 +53,6 @@ def report_failures(failures: DataFrame, kind: str) -> list[tuple]:
     return found
 
 
-def readable_runs(validated: DataFrame, kind: str) -> list[str]:
-    """Report every failed run and return the readable ones, from one per-run aggregate."""
-    readable = []
-    for row in stored.run_report(validated).collect():
-        if row.bad_lines:
-            bad = row.first_bad
-            print(f"{kind} run {row.run} failed: {bad.part} line {bad.line_no} ({bad.reason}): {bad.line!r}")
-        else:
-            readable.append(row.run)
-    return readable
-
-
 # ------------------------------------------------------------- program 1
 
 def index_job(corpus: Corpus, output: str, overwrite: bool = False) -> None:
@@ -91,6 +79,12 @@ def inverted_index_job(spark: SparkSession, folder: str, output: str | None = No
     return parse_index_lines(_written_lines(spark, output))
 
 
+def index_directory(spark: SparkSession, directory: str, output: str, overwrite: bool = False) -> DataFrame:
+    """Program 1 over a real directory of text files."""
+    index_job(DirectoryCorpus(spark, directory), output, overwrite)
+    return parse_index_lines(_written_lines(spark, output))
+
+
 # ------------------------------------------------------------- program 2
 
 def rank_runs(rows: DataFrame) -> DataFrame:
@@ -133,15 +127,23 @@ def index_and_rank_job(spark: SparkSession, folder: str, index_output: str | Non
     index_output = index_output or scratch_path(spark, "index")
     ranking_output = ranking_output or scratch_path(spark, "ranking")
     index_job(Corpus(spark, folder), index_output, overwrite)
-    written = stored.validate_index_lines(
-        stored.read_text_folders(spark, [index_output], number_lines=False), copies=False)
-    runs = readable_runs(written, "index")
-    if not runs and not written.isEmpty():
-        raise ValueError(f"the index written to {index_output} has malformed lines")
-    averages = stored.index_rows(written.filter(F.col("run").isin(runs))).select("term", "avg_freq")
-    sinks.write_ranking(averages, ranking_output, _mode(overwrite))
+    ranking = rank_index_folder(spark, index_output, ranking_output, overwrite)
     show_preview(spark, ranking_output)
-    return sinks.written_ranking(spark, ranking_output).select(
+    return ranking
+
+
+def rank_index_folder(spark: SparkSession, index_folder: str, output: str, overwrite: bool = False) -> DataFrame:
+    """Program 2 over one stored index folder: rank its terms and write the ranking.
+
+    A malformed line fails the job before anything is written.
+    """
+    lines = stored.validate_index_lines(
+        stored.read_text_folders(spark, [index_folder], number_lines=False), copies=False)
+    for row in stored.run_report(lines).collect():
+        if row.bad_lines:
+            raise ValueError(f"index folder {index_folder} has malformed lines: {row.first_bad}")
+    sinks.write_ranking(stored.index_rows(lines).select("term", "avg_freq"), output, _mode(overwrite))
+    return sinks.written_ranking(spark, output).select(
         "position", "term", _field(2).cast("float").alias("avg_freq"))
 
 
@@ -181,6 +183,14 @@ def tfidf_job(spark: SparkSession, folder: str, weights_output: str | None = Non
     return parse_score_lines(_written_lines(spark, scores_output))
 
 
+def score_directory(spark: SparkSession, directory: str, weights_output: str, scores_output: str,
+                    overwrite: bool = False) -> DataFrame:
+    """Program 3 over a real directory of text files."""
+    weights_job(DirectoryCorpus(spark, directory), weights_output, overwrite)
+    scores_job(spark, weights_output, scores_output, overwrite)
+    return parse_score_lines(_written_lines(spark, scores_output))
+
+
 @dataclass
 class ResumeOutcome:
     """What a resumed TF-IDF run found and did."""
@@ -190,25 +200,26 @@ class ResumeOutcome:
     scores: DataFrame
 
 
-def resume_tfidf_job(spark: SparkSession, folder: str, weights_root: str,
-                     scores_root: str) -> ResumeOutcome:
+def resume_tfidf_job(spark: SparkSession, folder: str, weights_output: str,
+                     scores_output: str) -> ResumeOutcome:
     """Run program 3 so that it can be stopped and started again with the same paths.
 
-    Both outputs are written as numbered attempts under their roots. A
-    weights attempt is reused only when it was committed completely
-    (it holds `_SUCCESS`); otherwise a new one is written. The scores always
-    go to a new attempt, and readers take the newest complete one
-    (`latest_complete_attempt`), so no row of a stopped attempt is ever
-    read and nothing is deleted.
+    Each output is written to a hidden folder beside its path and renamed when it
+    is complete, so whatever stands under the given path is whole. Complete
+    outputs of an earlier start are used as they are. What a stopped start left
+    behind is never read, and nothing is deleted. A path that holds other data
+    fails the job.
     """
-    weights = folders.latest_complete_attempt(spark, weights_root)
-    reused = weights is not None
+    reused = folders.is_complete(spark, weights_output)
     if not reused:
-        weights = folders.new_attempt(spark, weights_root)
-        weights_job(Corpus(spark, folder), weights)
-    scores = folders.new_attempt(spark, scores_root)
-    scores_job(spark, weights, scores)
-    return ResumeOutcome(reused, weights, parse_score_lines(_written_lines(spark, scores)))
+        unfinished = folders.unfinished_path(weights_output)
+        weights_job(Corpus(spark, folder), unfinished)
+        folders.publish(spark, unfinished, weights_output)
+    if not folders.is_complete(spark, scores_output):
+        unfinished = folders.unfinished_path(scores_output)
+        scores_job(spark, weights_output, unfinished)
+        folders.publish(spark, unfinished, scores_output)
+    return ResumeOutcome(reused, weights_output, parse_score_lines(_written_lines(spark, scores_output)))
 
 
 def tfidf_scores_job(spark: SparkSession, folder: str, output_root: str | None = None,

@@ -19,6 +19,7 @@ from termweave.sources.corpus import (
     CORPUS_LINES_SCHEMA,
     document_entries,
     read_corpus,
+    read_corpus_dir,
 )
 
 STORED_LINES_SCHEMA = T.StructType([
@@ -92,6 +93,23 @@ class Corpus:
         return terms.corpus_size_value(self.entries)
 
 
+@dataclass
+class DirectoryCorpus(Corpus):
+    """The corpus of a real directory of text files, where documents are base names."""
+
+    @cached_property
+    def _read(self) -> tuple[DataFrame, DataFrame]:
+        return read_corpus_dir(self.spark, self.folder)
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        return self._read[0]
+
+    @cached_property
+    def doc_lines(self) -> DataFrame:
+        return self._read[1]
+
+
 def stored_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """`index_lines` or `weight_lines` of a folder."""
     return read_table(spark, folder, name)

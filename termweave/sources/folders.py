@@ -8,6 +8,8 @@ and must not be used.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,13 +66,20 @@ def new_attempt(spark: SparkSession, root: str) -> str:
     return f"{root.rstrip('/')}/{ATTEMPT_PREFIX}{max(numbers, default=0) + 1:05d}"
 
 
-def latest_complete_attempt(spark: SparkSession, root: str) -> str | None:
-    """The newest attempt under `root` that committed completely, if any."""
-    for name in reversed(subfolders(spark, root)):
-        path = f"{root.rstrip('/')}/{name}"
-        if name.startswith(ATTEMPT_PREFIX) and is_complete(spark, path):
-            return path
-    return None
+def unfinished_path(path: str) -> str:
+    """A new hidden folder beside `path`, to write an output in before it gets that name."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_{name}.{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, written: str, path: str) -> None:
+    """Give the complete folder `written` the name `path`, which must be free."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists and is no complete output")
+    source, fs = _hadoop_path(spark, written)
+    target, _ = _hadoop_path(spark, path)
+    if not fs.rename(source, target):
+        raise OSError(f"{written} could not be renamed to {path}")
 
 
 def head_lines(spark: SparkSession, path: str, k: int = 100) -> DataFrame:

@@ -161,6 +161,38 @@ def test_resume_reuses_only_complete_weights(spark, sf01, scratch):
     expected = corpus.tfidf(spark, sf01)
     assert again.scores.exceptAll(expected).count() == 0
     assert expected.exceptAll(again.scores).count() == 0
+    recursive = spark.read.option("recursiveFileLookup", "true").text(scores)
+    assert recursive.count() == spark.read.text(scores).count() == expected.count()
+
+
+def test_resume_leaves_other_data_alone(spark, sf01, scratch):
+    taken = os.path.join(scratch, "w")
+    spark.range(3).selectExpr("cast(id as string)").coalesce(1).write.text(taken)
+    os.remove(os.path.join(taken, "_SUCCESS"))
+    with pytest.raises(FileExistsError):
+        jobs.resume_tfidf_job(spark, sf01, taken, os.path.join(scratch, "s"))
+    assert spark.read.text(taken).count() == 3
+
+
+def test_programs_over_a_directory(spark, scratch):
+    # A made-up corpus of four files, one of them empty.
+    os.makedirs(f"{scratch}/in")
+    for name, text in {"a.txt": "apple banana apple\ncherry apple\n", "b.txt": "banana cherry\tbanana\n",
+                       "c.txt": "cherry Date date,\n", "d.txt": ""}.items():
+        with open(f"{scratch}/in/{name}", "w") as file:
+            file.write(text)
+    jobs.index_directory(spark, f"{scratch}/in", f"{scratch}/index")
+    assert _read_back(spark, f"{scratch}/index") == [
+        "Date\t1.00\tc.txt:1;", "apple\t3.00\ta.txt:3;", "banana\t1.50\ta.txt:1;b.txt:2;",
+        "cherry\t1.00\ta.txt:1;b.txt:1;c.txt:1;", "date,\t1.00\tc.txt:1;"]
+    for _ in range(2):
+        jobs.rank_index_folder(spark, f"{scratch}/index", f"{scratch}/ranking", overwrite=True)
+    assert _read_back(spark, f"{scratch}/ranking") == ["apple\t3.0", "banana\t1.5", "Date\t1.0", "cherry\t1.0", "date,\t1.0"]
+    scores = jobs.score_directory(spark, f"{scratch}/in", f"{scratch}/weights", f"{scratch}/scores")
+    found = {(r.doc, r.term): r.tfidf for r in scores.collect()}
+    assert len(found) == 8
+    assert found["a.txt", "apple"] == pytest.approx(0.1806179973983887, abs=1e-15)
+    assert found["b.txt", "cherry"] == 0.0
 
 
 def test_preview_reads_only_leading_files(spark, sf01, scratch):

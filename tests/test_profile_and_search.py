@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from termweave.operators import approx
 from termweave.plans import corpus, profile, search, sql_text
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -100,3 +101,10 @@ def test_lookup_terms_never_hold_separators(spark, sf01):
     assert terms.filter(F.col("term").rlike("[ \\t\\n\\r\\f]") | (F.col("term") == "")).count() == 0
     _, expected = duckdb_rows(sf01, sql_text("lookup_log_terms"))
     assert terms.count() == len(expected)
+
+
+def test_top_terms_of_a_flat_vocabulary(spark):
+    tokens = spark.range(5000).selectExpr("cast(id as string) as term")
+    rows = approx.approx_top_terms(tokens).collect()
+    assert len(rows) == 100
+    assert all(0 <= r.cf_est <= 1 for r in rows)

@@ -94,3 +94,17 @@ def test_stored_average_mismatch_recomputes_in_float(spark):
     rows = stored.stored_average_mismatch(lines).select("term", "stored", "recomputed").collect()
     assert [tuple(r) for r in rows] == [("t", 1.03, 1.02)]
     assert stored.stored_average_mismatch(lines).filter(F.col("term") == "u").count() == 0
+
+
+def test_fields_end_where_the_line_ends(spark):
+    # Made-up lines whose last characters other software takes for line ends.
+    lines = spark.createDataFrame(
+        [("r1", "p", 1, "a\t1.5\u0085\tx:1;"), ("r2", "p", 1, "a\t1.50\tx\u0085y:1;x\u2028y:2;")],
+        "run string, part string, line_no long, line string")
+    assert [r.run for r in stored.read_index(lines).collect()] == ["r2"]
+    postings = {(r.doc, r.n) for r in stored.parse_postings(lines).filter("run = 'r2'").collect()}
+    assert postings == {("x\u0085y", 1), ("x\u2028y", 2)}
+    assert stored.check_postings(lines.filter("run = 'r2'")).count() == 0
+    weights = spark.createDataFrame([("w", "p", 1, "d\tt\t1\t0.5\r")],
+                                    "run string, part string, line_no long, line string")
+    assert stored.read_term_weights(weights).count() == 0
