@@ -72,7 +72,7 @@ class IndexStore:
         self.versions.write(winners, batch_id)
 
         won = winners.select("file_id").join(batch_entries.select("file_id", "doc"), "file_id")
-        doc_lines = distinct_lines(lines).join(won, "file_id").select(
+        doc_lines = distinct_lines(lines.join(won.select("file_id"), "file_id", "left_semi")).join(won, "file_id").select(
             "doc", "file_id", "line_no", strip_leading_bom(F.col("text"), F.col("line_no")).alias("text"))
         new_counts = (terms.tokenize(doc_lines).groupBy("file_id", "doc", "term")
                       .agg(F.count(F.lit(1)).alias("n")))
