@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,10 +20,16 @@ import numpy as np
 SPACED_CHUNKS = re.compile(r"\s*\S+|\s+")
 
 
+Encode = Callable[[list[str]], Iterable[tuple[str, bytes]]]
+
+
 class ChunkTable:
-    """Ids of chunks as little-endian unsigned 32-bit bytes, encoded on first use."""
+    """Ids of chunks as little-endian unsigned 32-bit bytes, encoded on first use.
+
+    `encode` gets distinct chunks and returns each with its ids, in any order.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 800_000):
+    def __init__(self, encode: Encode, limit: int = 800_000):
         self.encode = encode
         self.limit = limit
         self.ids: dict[str, bytes] = {}
@@ -34,8 +40,7 @@ class ChunkTable:
         if len(self.ids) + len(missing) > self.limit:
             self.ids = {}
             missing = set().union(*texts)
-        new = list(missing)
-        self.ids.update(zip(new, self.encode(new), strict=True))
+        self.ids.update(self.encode(list(missing)))
         find = self.ids.__getitem__
         return [b"".join(map(find, chunks)) for chunks in texts]
 
@@ -97,37 +102,60 @@ class JoinedEncoder:
                 begin = stop + 4
 
 
-def byte_level_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
+class WordEncoder(JoinedEncoder):
+    """Encodes words with a tokenizer that drops white space and marks the last token of a word."""
+
+    def __init__(self, path: str):
+        super().__init__(path, " \0 ")
+        suffix = self.tokenizer.model.end_of_word_suffix
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def letters(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words of letters alone, told apart by their last tokens instead of separators."""
+        for start in range(0, len(words), 50_000):
+            part = words[start:start + 50_000]
+            raw = self.alone([" ".join(part)])[0]
+            stops = (np.flatnonzero(self.ends_word[np.frombuffer(raw, "<u4")]) + 1) * 4
+            if len(stops) != len(part):
+                # Some letters fall apart in lower case, which makes several words of one.
+                yield from self.joined(part)
+                continue
+            begin = 0
+            for stop in stops.tolist():
+                yield raw[begin:stop]
+                begin = stop
+
+
+def byte_level_encoder(path: str) -> Encode:
     """Ids of the keys that `byte_level_chunks` makes."""
     encoder = JoinedEncoder(path, "\n")
 
-    def encode(keys: list[str]) -> list[bytes]:
-        found: dict[str, bytes] = {}
-        words, openings, others = [], [], []
-        for key in keys:
-            if key[:1] == "\0" or key == "\n":
-                others.append(key)
-            else:
-                (openings if key[0] == "\n" else words).append(key)
-        found.update(zip(words, encoder.joined([" " + key for key in words]), strict=True))
-        found.update(zip(openings, (encoder.mark + ids for ids in encoder.joined([key[1:] for key in openings])),
-                         strict=True))
-        found.update(zip(others, encoder.alone([key.removeprefix("\0") for key in others]), strict=True))
-        return [found[key] for key in keys]
+    def encode(keys: list[str]) -> Iterator[tuple[str, bytes]]:
+        words = [key for key in keys if key[0] not in "\0\n"]
+        openings = [key for key in keys if key[0] == "\n" and key != "\n"]
+        others = [key for key in keys if key[0] == "\0" or key == "\n"]
+        yield from zip(words, encoder.joined([" " + key for key in words]), strict=True)
+        yield from zip(openings, (encoder.mark + ids for ids in encoder.joined([key[1:] for key in openings])),
+                       strict=True)
+        yield from zip(others, encoder.alone([key.removeprefix("\0") for key in others]), strict=True)
 
     return encode
 
 
-def word_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
+def word_encoder(path: str) -> Encode:
     """Ids of words, for tokenizers that drop white space."""
-    encoder = JoinedEncoder(path, " \0 ")
+    encoder = WordEncoder(path)
 
-    def encode(words: list[str]) -> list[bytes]:
+    def encode(words: list[str]) -> Iterator[tuple[str, bytes]]:
+        letters = [word for word in words if word.isalpha()]
+        plain = [word for word in words if not word.isalpha() and "\0" not in word]
         others = [word for word in words if "\0" in word]
-        found = dict(zip(others, encoder.alone(others), strict=True))
-        plain = [word for word in words if word not in found]
-        found.update(zip(plain, encoder.joined(plain), strict=True))
-        return [found[word] for word in words]
+        yield from zip(letters, encoder.letters(letters), strict=True)
+        yield from zip(plain, encoder.joined(plain), strict=True)
+        yield from zip(others, encoder.alone(others), strict=True)
 
     return encode
 

@@ -33,10 +33,10 @@ def piece_table(path: str):
         raise ValueError(f"{path} has pieces that cross a word marker")
     marker = model.piece_to_id(MARKER)
 
-    def encode(words: list[str]) -> list[bytes]:
+    def encode(words: list[str]) -> Iterator[tuple[str, bytes]]:
         # The library gives an empty text no marker, but here it stands for one.
-        return [np.array(ids if word else [marker], "<u4").tobytes()
-                for word, ids in zip(words, model.encode(words, num_threads=1), strict=True)]
+        for word, ids in zip(words, model.encode(words, num_threads=1), strict=True):
+            yield word, np.array(ids if word else [marker], "<u4").tobytes()
 
     table = ChunkTable(encode)
     probe = "  a b   c \n d "
