@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.text import BYTE_ORDER_MARK, REPLACEMENT_CHARACTER
-from termweave.operators.index import inverted_index
 from termweave.operators.scoring import term_frequency
 from termweave.operators.terms import average_frequency, document_length, term_stats
 
@@ -72,9 +71,11 @@ def index_invariants(entries: DataFrame, tokens: DataFrame, counts: DataFrame) -
     n_docs = entries.agg(F.count_distinct("doc")).scalar()
     token_total = tokens.agg(F.count(F.lit(1))).scalar()
     length_total = lengths.agg(F.coalesce(F.sum("doc_len"), F.lit(0))).scalar()
+    # A posting is a distinct document of a term; counting them needs no posting list.
+    postings = counts.groupBy("term").agg(F.count_distinct(F.when(F.col("n") >= 1, F.col("doc"))).alias("_postings"))
     postings_ok = (
-        inverted_index(counts).join(stats, "term", "full")
-        .agg(F.bool_and(F.coalesce(F.size("postings") == F.col("df"), F.lit(False)))).scalar()
+        postings.join(stats, "term", "full")
+        .agg(F.bool_and(F.coalesce(F.col("_postings") == F.col("df"), F.lit(False)))).scalar()
     )
     avg_ok = average_frequency(stats).agg(F.bool_and(F.col("avg_freq") >= 1)).scalar()
     tf_ok = (

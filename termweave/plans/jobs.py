@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termweave.functions.ranking import with_global_position
@@ -56,8 +56,12 @@ def report_failures(failures: DataFrame, kind: str) -> list[tuple]:
 # ------------------------------------------------------------- program 1
 
 def index_job(corpus: Corpus, output: str, overwrite: bool = False) -> None:
-    """Build the inverted index of `corpus` and write it in term order to `output`."""
-    sinks.write_index(index.inverted_index(corpus.counts), output, _mode(overwrite))
+    """Build the inverted index of `corpus` and write it in term order to `output`.
+
+    The flat counts are dealt out by term ranges, so posting lists are built where
+    they are written and never move.
+    """
+    sinks.write_index(index.inverted_index(corpus.counts.repartitionByRange("term")), output, _mode(overwrite))
 
 
 def _written_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -241,49 +245,57 @@ def tfidf_scores_job(spark: SparkSession, folder: str, output_root: str | None =
 
 # ------------------------------------------------------------- sinks as queries
 
-def write_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def write_index(spark: SparkSession, folder: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
     """Write the corpus index as text; returns the written `position, term, line`."""
     output = output or scratch_path(spark, "index")
-    index_job(Corpus(spark, folder), output, overwrite=False)
+    index_job(Corpus(spark, folder), output, overwrite)
     return sinks.written_index(spark, output)
 
 
-def write_ranking(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def write_ranking(spark: SparkSession, folder: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
     """Write the word-sort ranking as text; returns the written `position, term, line`."""
     output = output or scratch_path(spark, "ranking")
-    sinks.write_ranking(terms.average_frequency(Corpus(spark, folder).stats), output)
+    sinks.write_ranking(terms.average_frequency(Corpus(spark, folder).stats), output, _mode(overwrite))
     return sinks.written_ranking(spark, output)
 
 
-def write_term_weights(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def write_term_weights(spark: SparkSession, folder: str, output: str | None = None,
+                       overwrite: bool = False) -> DataFrame:
     """Write the TF-IDF intermediate as text; returns the written `position, doc, term, line`."""
     output = output or scratch_path(spark, "weights")
-    weights_job(Corpus(spark, folder), output, overwrite=False)
+    weights_job(Corpus(spark, folder), output, overwrite)
     return sinks.written_weights(spark, output)
 
 
-def write_tfidf(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def write_tfidf(spark: SparkSession, folder: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
     """Write the TF-IDF scores as text; returns the written `position, doc, term, line`."""
     output = output or scratch_path(spark, "scores")
     corpus = Corpus(spark, folder)
-    sinks.write_tfidf(scoring.tfidf(corpus.counts, corpus.n_docs), output)
+    sinks.write_tfidf(scoring.tfidf(corpus.counts, corpus.n_docs), output, _mode(overwrite))
     return sinks.written_scores(spark, output)
 
 
+def _positioned(rows: DataFrame, *order: str) -> DataFrame:
+    # Only for the few rows of a preview, which one task can number.
+    return rows.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+
 def index_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """The first 100 lines of the written index: `position, line`."""
-    output = scratch_path(spark, "index")
-    index_job(Corpus(spark, folder), output, overwrite=False)
-    return head_lines(spark, output)
+    """The first 100 lines that the written index has: `position, line`.
+
+    The first terms are found before any posting list is built.
+    """
+    corpus = Corpus(spark, folder)
+    first = corpus.stats.select("term").orderBy("term").limit(PREVIEW_LINES)
+    rows = sinks.index_text(index.inverted_index(corpus.counts.join(first, "term", "left_semi")))
+    return _positioned(rows, "term").select("position", "line")
 
 
 def tfidf_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """The first 100 lines of the written scores: `position, doc, term, tfidf`."""
-    output = scratch_path(spark, "scores")
+    """The first 100 lines that the written scores have, in fields: `position, doc, term, tfidf`."""
     corpus = Corpus(spark, folder)
-    sinks.write_tfidf(scoring.tfidf(corpus.counts, corpus.n_docs), output)
-    return head_lines(spark, output).select(
-        "position", _field(1).alias("doc"), _field(2).alias("term"), _field(3).cast("double").alias("tfidf"))
+    rows = scoring.tfidf(corpus.counts, corpus.n_docs).orderBy("doc", "term").limit(PREVIEW_LINES)
+    return _positioned(rows, "doc", "term").select("position", "doc", "term", "tfidf")
 
 
 # ------------------------------------------------------------- comparison

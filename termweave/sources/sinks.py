@@ -56,7 +56,7 @@ def lines_in_order(spark: SparkSession, path: str) -> DataFrame:
 
     Positions follow part files in name order, then file order. Each file
     split is read in order within one task, so a line's place is its
-    split's offset (from a small per-split count, broadcast) plus its rank
+    split's offset (from a small per-split count) plus its rank
     inside the split; no task holds more than one split of lines at a time.
     """
     raw = spark.read.text(path).select(
@@ -70,7 +70,7 @@ def lines_in_order(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_block", "_first",
                             F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
-    return raw.join(F.broadcast(offsets), ["_file", "_block"]).select(
+    return raw.join(offsets, ["_file", "_block"]).select(
         (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint").alias("position"), "line")
 
 

@@ -203,6 +203,16 @@ def test_preview_reads_only_leading_files(spark, sf01, scratch):
     assert [r.line for r in preview] == _read_back(spark, path)[:7]
 
 
+@pytest.mark.parametrize("name", ["write_index", "write_ranking", "write_term_weights", "write_tfidf"])
+def test_outputs_are_replaced_only_on_request(spark, odd, scratch, name):
+    path = os.path.join(scratch, name)
+    write = getattr(jobs, name)
+    count = write(spark, odd, path).count()
+    with pytest.raises(Exception, match="(?i)exists"):
+        write(spark, odd, path)
+    assert write(spark, odd, path, overwrite=True).count() == count > 0
+
+
 def test_word_sort_job_writes_one_folder_per_readable_run(spark, sf01, scratch):
     root = os.path.join(scratch, "rankings")
     result = jobs.word_sort_job(spark, sf01, root)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from termweave.plans import corpus, search
+from termweave.operators import index
+from termweave.plans import corpus, jobs, profile, search
+from termweave.plans.tables import Corpus
+from termweave.sources import sinks
 
 
 def _plan(df) -> str:
@@ -34,3 +37,19 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf01):
 def test_top_terms_keeps_k_rows_per_task(spark, sf01):
     plan = _plan(corpus.top_terms(spark, sf01))
     assert "TakeOrderedAndProject" in plan or "limit=100" in plan.replace(" ", ""), plan
+
+
+def test_finished_posting_lists_are_not_moved(spark, sf01):
+    counts = Corpus(spark, sf01).counts.repartitionByRange("term")
+    plan = _plan(sinks.index_text(index.inverted_index(counts)).orderBy("term"))
+    assert plan.count("rangepartitioning(") == 1, plan
+    above = plan[:plan.index("rangepartitioning(")]
+    assert "collect_list" in above and "hashpartitioning(" not in above, plan
+
+
+def test_invariants_build_no_posting_lists(spark, sf01):
+    assert "collect_list" not in _plan(profile.index_invariants(spark, sf01))
+
+
+def test_score_preview_keeps_its_rows_per_task(spark, sf01):
+    assert "TakeOrderedAndProject" in _plan(jobs.tfidf_preview(spark, sf01))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termweave.operators import approx
+from termweave.operators import search as search_operators
 from termweave.plans import corpus, profile, search, sql_text
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -108,3 +109,14 @@ def test_top_terms_of_a_flat_vocabulary(spark):
     rows = approx.approx_top_terms(tokens).collect()
     assert len(rows) == 100
     assert all(0 <= r.cf_est <= 1 for r in rows)
+
+
+def test_boolean_search_needs_every_term(spark):
+    counts = spark.createDataFrame(
+        [("the", "a", 9), ("the", "b", 1), ("the", "c", 2), ("owl", "b", 1), ("owl", "c", 3), ("night", "c", 1)],
+        "term string, doc string, n long")
+    lookups = spark.createDataFrame(
+        [(1, "the owl"), (2, "owl  the owl"), (3, "night"), (4, "the dragon"), (5, " "), (6, None), (7, "night owl the")],
+        "lookup_id long, query string")
+    found = search_operators.boolean_and_search(lookups, counts)
+    assert sorted(map(tuple, found.collect())) == [(1, "b"), (1, "c"), (2, "b"), (2, "c"), (3, "c"), (7, "c")]
