@@ -14,10 +14,17 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
+from string import punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACED_CHUNKS = re.compile(r"\s*\S+|\s+")
+# What a text has none of if its words stand one space or line break apart.
+UNUSUAL = ["  ", " \n", "\n ", "\n\n", "\0",
+           *(mark for mark in map(chr, range(0x3001)) if mark.isspace() and mark not in " \n")]
 
 
 Encode = Callable[[list[str]], Iterable[tuple[str, bytes]]]
@@ -34,38 +41,63 @@ class ChunkTable:
         self.limit = limit
         self.ids: dict[str, bytes] = {}
 
-    def join(self, texts: list[list[str]]) -> list[bytes]:
+    def join(self, texts: pa.ListArray) -> list[bytes]:
         """The ids of each text, given as its chunks."""
-        missing = set().union(*texts).difference(self.ids)
+        chunks = texts.flatten().dictionary_encode()
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        missing = [chunk for chunk in distinct if chunk not in self.ids]
         if len(self.ids) + len(missing) > self.limit:
-            self.ids = {}
-            missing = set().union(*texts)
-        self.ids.update(self.encode(list(missing)))
-        find = self.ids.__getitem__
-        return [b"".join(map(find, chunks)) for chunks in texts]
+            self.ids, missing = {}, distinct
+        self.ids.update(self.encode(missing))
+        found = [self.ids[chunk] for chunk in distinct]
+        # Every chunk's ids are copied from where they stand among those of the distinct chunks.
+        sizes = np.fromiter(map(len, found), "i8", len(found)) // 4
+        used = chunks.indices.to_numpy()
+        counts = sizes[used]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        places = np.repeat((np.cumsum(sizes) - sizes)[used] - ends[:-1], counts) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(found), "<u4")[places].tobytes()
+        return [ids[start:stop] for start, stop in pairwise((4 * ends[texts.offsets.to_numpy()]).tolist())]
+
+
+def split_texts(texts: list[str], spaced: Callable[[str], str], chunks: Callable[[str], list[str]]) -> pa.ListArray:
+    """The chunks of each text.
+
+    Texts whose words stand one space or line break apart are rewritten by `spaced` and cut at
+    their spaces, which is fast. Others are cut by `chunks`.
+    """
+    usual = np.array([bool(t) and t.strip() == t and not any(mark in t for mark in UNUSUAL) for t in texts], bool)
+    fast = pc.split_pattern(pa.array([spaced(t) for t, ok in zip(texts, usual, strict=True) if ok], pa.string()), " ")
+    if usual.all():
+        return fast
+    slow = pa.array([chunks(t) for t, ok in zip(texts, usual, strict=True) if not ok], pa.list_(pa.string()))
+    order = np.argsort(np.concatenate([np.flatnonzero(usual), np.flatnonzero(~usual)]))
+    return pa.concat_arrays([fast, slow]).take(pa.array(order))
 
 
-def byte_level_chunks(text: str) -> list[str]:
-    """Keys of the pieces of `text` that a byte-level tokenizer never merges across.
+def byte_level_chunks(texts: list[str]) -> pa.ListArray:
+    """Keys of the pieces of each text that a byte-level tokenizer never merges across.
 
     Its split pattern always starts a new token where white space follows other characters,
-    and keeps one space, but not a line break, with the word after it. So a text whose
-    words stand one space or line break apart is simply split at its spaces: a key is a
-    word that has a space before it, or a line break and the word after it. The text is taken
-    to begin with a line break, which `encode_texts` removes again. Other texts have keys of a
-    zero character and the piece as it is.
+    and keeps one space, but not a line break, with the word after it. So a key is a word that
+    has a space before it, or a line break and the word after it. Each text is taken to begin
+    with a line break, which `encode_texts` removes again. Texts with other white space have
+    keys of a zero character and the piece as it is.
     """
-    if " ".join(text.split()) != text.replace("\n", " ") or "\0" in text:
-        return ["\n", *["\0" + chunk for chunk in SPACED_CHUNKS.findall(text)]]
-    return ("\n" + text.replace("\n", " \n")).split(" ")
+    return split_texts(texts, lambda text: "\n" + text.replace("\n", " \n"),
+                       lambda text: ["\n", *["\0" + chunk for chunk in SPACED_CHUNKS.findall(text)]])
+
 
+def word_chunks(texts: list[str]) -> pa.ListArray:
+    """The words of each text, for tokenizers that drop white space."""
 
-def word_chunks(text: str) -> list[str]:
-    """The words of `text`, for tokenizers that drop white space."""
-    # Python also splits at these separators, which are no white space in Unicode.
-    if any(mark in text for mark in "\x1c\x1d\x1e\x1f"):
-        return [word for word in text.replace("\n", " ").split(" ") if word]
-    return text.split()
+    def words(text: str) -> list[str]:
+        # Python also splits at these separators, which are no white space in Unicode.
+        if any(mark in text for mark in "\x1c\x1d\x1e\x1f"):
+            return [word for word in text.replace("\n", " ").split(" ") if word]
+        return text.split()
+
+    return split_texts(texts, lambda text: text.replace("\n", " "), words)
 
 
 class JoinedEncoder:
@@ -103,43 +135,66 @@ class JoinedEncoder:
 
 
 class WordEncoder(JoinedEncoder):
-    """Encodes words with a tokenizer that drops white space and marks the last token of a word."""
-
-    def __init__(self, path: str):
-        super().__init__(path, " \0 ")
-        suffix = self.tokenizer.model.end_of_word_suffix
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        if suffix:
-            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-
-    def letters(self, words: list[str]) -> Iterator[bytes]:
-        """Ids of words of letters alone, told apart by their last tokens instead of separators."""
-        for start in range(0, len(words), 50_000):
-            part = words[start:start + 50_000]
-            raw = self.alone([" ".join(part)])[0]
-            stops = (np.flatnonzero(self.ends_word[np.frombuffer(raw, "<u4")]) + 1) * 4
-            if len(stops) != len(part):
-                # Some letters fall apart in lower case, which makes several words of one.
-                yield from self.joined(part)
-                continue
-            begin = 0
-            for stop in stops.tolist():
-                yield raw[begin:stop]
-                begin = stop
+    """Encodes words, most of them through the tokenizer's model alone.
+
+    A tokenizer keeps a word of letters whole and makes one piece of the signs after it. So such
+    words need no search for pieces, which takes half of the library's time.
+    """
+
+    def __init__(self, path: str, separator: str, probe: list[str]):
+        super().__init__(path, separator)
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        # The model knows each byte as a character. In UTF-8, 128 to 191 are the second bytes of these.
+        characters = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.space = characters(" ")[0][0]
+        seconds = characters("".join(map(chr, range(128, 192))))[0][0][1::2]
+        self.names = {ord(" "): self.space, **dict(zip(range(128, 192), seconds, strict=True))}
+        if [*self.letters([self.normalize(word) for word in probe])] != self.alone(probe):
+            raise ValueError(f"{path} is no byte-level tokenizer that keeps a word of letters whole")
+
+    def letters(self, words: Iterable[str]) -> Iterator[bytes]:
+        """Ids of normalized words of letters alone, each with or without a space before it."""
+        tokenize = self.tokenizer.model.tokenize
+        for word in words:
+            piece = word.replace(" ", self.space) if word.isascii() else word.encode().decode(
+                "latin-1").translate(self.names)
+            yield np.array([token.id for token in tokenize(piece)], "<u4").tobytes()
+
+    def words(self, texts: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each of the distinct `texts`, which are single words without the separator, with its ids."""
+        signed, others = [], []
+        for text in texts:
+            bare = text.rstrip(punctuation)
+            word = self.normalize(bare)
+            if settled_letters(word.removeprefix(" ")):
+                signed.append((text, word, text[len(bare):]))
+            else:
+                others.append(text)
+        words = list({word for _, word, _ in signed})
+        signs = list({sign for _, _, sign in signed})
+        ids = dict(zip(words, self.letters(words), strict=True))
+        sign_ids = dict(zip(signs, self.alone(signs), strict=True))
+        yield from ((text, ids[word] + sign_ids[sign]) for text, word, sign in signed)
+        yield from zip(others, self.joined(others), strict=True)
+
+
+def settled_letters(word: str) -> bool:
+    """Whether `word` has only Latin, Greek or Cyrillic letters, which all versions of Unicode agree on."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0500")
 
 
 def byte_level_encoder(path: str) -> Encode:
     """Ids of the keys that `byte_level_chunks` makes."""
-    encoder = JoinedEncoder(path, "\n")
+    encoder = WordEncoder(path, "\n", [" word", "word", " größer", "Àà"])
 
     def encode(keys: list[str]) -> Iterator[tuple[str, bytes]]:
-        words = [key for key in keys if key[0] not in "\0\n"]
-        openings = [key for key in keys if key[0] == "\n" and key != "\n"]
+        spaced = [" " + key for key in keys if key[0] not in "\0\n"]
+        openings = [key[1:] for key in keys if key[0] == "\n" and key != "\n"]
         others = [key for key in keys if key[0] == "\0" or key == "\n"]
-        yield from zip(words, encoder.joined([" " + key for key in words]), strict=True)
-        yield from zip(openings, (encoder.mark + ids for ids in encoder.joined([key[1:] for key in openings])),
-                       strict=True)
+        yield from ((text[1:], ids) for text, ids in encoder.words(spaced))
+        yield from (("\n" + text, encoder.mark + ids) for text, ids in encoder.words(openings))
         yield from zip(others, encoder.alone([key.removeprefix("\0") for key in others]), strict=True)
 
     return encode
@@ -147,14 +202,11 @@ def byte_level_encoder(path: str) -> Encode:
 
 def word_encoder(path: str) -> Encode:
     """Ids of words, for tokenizers that drop white space."""
-    encoder = WordEncoder(path)
+    encoder = WordEncoder(path, " \0 ", ["word", "größer", "Àà"])
 
     def encode(words: list[str]) -> Iterator[tuple[str, bytes]]:
-        letters = [word for word in words if word.isalpha()]
-        plain = [word for word in words if not word.isalpha() and "\0" not in word]
         others = [word for word in words if "\0" in word]
-        yield from zip(letters, encoder.letters(letters), strict=True)
-        yield from zip(plain, encoder.joined(plain), strict=True)
+        yield from encoder.words([word for word in words if "\0" not in word])
         yield from zip(others, encoder.alone(others), strict=True)
 
     return encode
@@ -177,12 +229,12 @@ def encode_texts(texts: list[str | None], path: str, end_id: int, drops_space: b
     split = word_chunks if drops_space else byte_level_chunks
     end = end_id.to_bytes(4, "little")
     skip = 0 if drops_space else 4  # the id of the line break before a byte-level text
-    part: list[list[str]] = []
+    part: list[str] = []
     size = 0
     for text in texts:
-        part.append(split(text or ""))
-        size += len(text or "")
+        part.append(text or "")
+        size += len(part[-1])
         if size > 4_000_000:
-            yield from (ids[skip:] + end for ids in table.join(part))
+            yield from (ids[skip:] + end for ids in table.join(split(part)))
             part, size = [], 0
-    yield from (ids[skip:] + end for ids in table.join(part))
+    yield from (ids[skip:] + end for ids in table.join(split(part)))

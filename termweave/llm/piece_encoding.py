@@ -40,16 +40,20 @@ def piece_table(path: str):
 
     table = ChunkTable(encode)
     probe = "  a b   c \n d "
-    if table.join([marked_words(probe)])[0] != np.array(model.encode(probe), "<u4").tobytes():
+    if table.join(marked_words([probe]))[0] != np.array(model.encode(probe), "<u4").tobytes():
         raise ValueError(f"{path} rewrites white space, so its words can't be encoded one by one")
     return model, table
 
 
-def marked_words(text: str) -> list[str]:
-    """The marked words of `text`, each without its first marker, which encoding puts back."""
-    if MARKER in text or "  " in text or text[:1] == " " or text[-1:] == " ":
-        return [word[1:] for word in MARKED_WORDS.findall(MARKER + text.replace(" ", MARKER))]
-    return text.split(" ") if text else []
+def marked_words(texts: list[str]) -> pa.ListArray:
+    """The marked words of each text without their first markers, which encoding puts back."""
+
+    def words(text: str) -> list[str]:
+        if MARKER in text or "  " in text or text[:1] == " " or text[-1:] == " ":
+            return [word[1:] for word in MARKED_WORDS.findall(MARKER + text.replace(" ", MARKER))]
+        return text.split(" ") if text else []
+
+    return pa.array(map(words, texts), pa.list_(pa.string()))
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
@@ -71,7 +75,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
                 if size < 2_000_000 and stop < len(texts):
                     continue
                 found = [np.frombuffer(ids + end, "<i4")
-                         for ids in table.join([marked_words(t) for t in texts[start:stop]])]
+                         for ids in table.join(marked_words(texts[start:stop]))]
                 decoded = [model.decode(ids.tolist()) for ids in found]
                 offsets = np.concatenate([[0], np.cumsum([len(ids) for ids in found])])
                 yield pa.RecordBatch.from_arrays(
