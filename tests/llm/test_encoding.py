@@ -35,7 +35,7 @@ def expected(name: str, end: int) -> list[list[int]]:
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text(alphabet=st.sampled_from("ab .'s\n\t\0é1　\x1c<"), max_size=30), max_size=4))
+@given(st.lists(st.text(alphabet=st.sampled_from("abİßЖա* .'s\n\t\0é1　\x1c<"), max_size=30), max_size=4))
 def test_chunks_give_the_ids_of_the_whole_text(texts):
     from tokenizers import Tokenizer
 
