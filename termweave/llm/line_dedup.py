@@ -1,96 +1,124 @@
-"""Removing runs of lines that stand earlier in the corpus, found by winnowing.
+"""Removing passages that stand earlier in the corpus, wherever in a line they begin or end.
 
-Every shortest stretch of lines with `least_words` words is a window. The line with the
-smallest hash in a window is its fingerprint, so two texts that share a window also share
-a fingerprint. Only windows whose fingerprint stands in more than one place are looked at
-further: the lines on both sides of the fingerprint are compared, and of equal windows all
-but the first go. Overlapping windows join into one run, however long it is.
+Every stretch of `least_words` words is a window, and a window that stands earlier goes.
+Overlapping windows join into one passage, however long it is.
 
-Each window meets its first equal one, never every equal one, so a passage in a million
-documents costs a million rows.
+Most windows need no comparison. About one in ten short word sequences is sampled, by the hash
+of its first word, and a window around a sequence that the corpus has once can't be repeated.
+The others, also those without a sampled sequence, are compared in full.
+
+Of equal windows only the first place is sent back to its document, which cuts its other
+windows. So a passage in a million documents never meets in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+SPACES = " \t\n\x0b\x0c\r"
+SPACE = r"[\x20\x09-\x0D]"
+SAMPLED = 10
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """doc_id, line (from 0), hash, words and `before`, the words of all earlier lines; blank lines are left out."""
-    lines = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
-        F.col("doc_id"), F.posexplode(F.split("text", "\n")).alias("line", "_text"))
-    counted = lines.select("doc_id", "line", F.xxhash64(F.trim("_text")).alias("hash"),
-                           F.regexp_count("_text", F.lit(WORD)).alias("words")).where(F.col("words") > 0)
-    earlier = Window.partitionBy("doc_id").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    return counted.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+def words_of(text: Column) -> Column:
+    """The words of `text`; one empty word if there are none."""
+    return F.split(F.trim(text, F.lit(SPACES)), SPACE + "+")
 
 
-def windows_of(lines: DataFrame, least_words: int) -> DataFrame:
-    """The shortest stretches with at least `least_words` words from each line on, and up to each line.
+def sequence_length(least_words: int) -> int:
+    """Words in a sampled sequence."""
+    return max(1, least_words // 6)
 
-    Together they cover every line of every longer stretch. A stretch has its first and last line,
-    its fingerprint, and `content`, which is equal for equal lines in the same order.
-    """
-    lines = lines.withColumn("after", F.col("before") + F.col("words"))
-    doc = Window.partitionBy("doc_id")
-    stretches = [
-        F.struct(F.min("line").over(frame).alias("first"), F.max("line").over(frame).alias("last"),
-                 F.min("hash").over(frame).alias("fingerprint"), F.sum("words").over(frame).alias("words"),
-                 F.xxhash64(F.collect_list("hash").over(frame)).alias("content"))
-        for frame in (doc.orderBy("before").rangeBetween(0, least_words - 1),
-                      doc.orderBy("after").rangeBetween(1 - least_words, 0))]
-    found = lines.select("doc_id", F.array(*stretches).alias("found"))
-    return found.select("doc_id", F.explode("found").alias("w")).select("doc_id", "w.*").where(
-        F.col("words") >= least_words).drop("words")
-
-
-def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
-    """Runs of lines of `docs` (doc_id, text) that stand earlier: doc_id, first, last (lines from 0).
-
-    Earlier means in a document with a smaller doc_id, or above in the same one. Lines are equal
-    when they are so without the spaces around them. The first place of every line is never part
-    of a run.
+
+def single_places(docs: DataFrame, least_words: int) -> DataFrame:
+    """_doc_id and _single, the places (words from 0) of sampled sequences that the corpus has once."""
+    length = sequence_length(least_words)
+    words = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
+        "doc_id", words_of(F.col("text")).alias("words"))
+    sampled = words.select("doc_id", "words", F.posexplode("words").alias("at", "word")).where(
+        (F.xxhash64("word") % SAMPLED == 0) & (F.col("at") <= F.size("words") - length))
+    single = sampled.groupBy(F.xxhash64(F.slice("words", F.col("at") + 1, length)).alias("sequence")).agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("_doc_id"), F.min("at").alias("at")).where("n = 1")
+    return single.groupBy("_doc_id").agg(F.sort_array(F.collect_list("at")).alias("_single"))
+
+
+def open_windows(docs: DataFrame, least_words: int) -> DataFrame:
+    """`docs` with _open, the first words of all windows that hold no sequence of `single_places`."""
+    length = sequence_length(least_words)
+    inside = least_words - length
+    single = single_places(docs, least_words)
+    joined = docs.join(single, docs["doc_id"] == single["_doc_id"], "left").drop("_doc_id")
+    usable = F.col("doc_id").isNotNull() & F.col("text").isNotNull()
+    bounds = F.concat(F.array(F.lit(-1)), F.coalesce("_single", F.array().cast("array<int>")),
+                      F.array(F.size(words_of(F.col("text"))) - length + 1))
+    gaps = joined.withColumn("_bounds", F.when(usable, bounds)).withColumn("_gaps", F.filter(
+        F.arrays_zip(F.col("_bounds").alias("after"), F.slice("_bounds", 2, F.size("_bounds")).alias("before")),
+        lambda gap: gap["before"] - gap["after"] > inside + 1))
+    return gaps.withColumn("_open", F.flatten(F.transform(
+        "_gaps", lambda gap: F.sequence(gap["after"] + 1, gap["before"] - inside - 1)))).drop(
+        "_single", "_bounds", "_gaps")
+
+
+def first_places(opened: DataFrame, least_words: int) -> DataFrame:
+    """_doc_id and _first, the first words of the open windows that stand nowhere earlier."""
+    words = opened.select("doc_id", "_open", F.when(F.size("_open") > 0, words_of(F.col("text"))).alias("words"))
+    # An outer explode keeps the join below as it is, so that its shuffles are used again for the cut.
+    windows = words.select("doc_id", "words", F.explode_outer("_open").alias("at")).where(F.col("at").isNotNull())
+    firsts = windows.groupBy(F.xxhash64(F.slice("words", F.col("at") + 1, least_words)).alias("content")).agg(
+        F.min(F.struct("doc_id", "at")).alias("place"))
+    return firsts.groupBy(F.col("place.doc_id").alias("_doc_id")).agg(F.collect_list("place.at").alias("_first"))
+
+
+def without_runs(text: Column, runs: Column) -> Column:
+    """`text` without `runs` (array of first, end: words from 0), which are in order and don't touch.
+
+    The rest of a line stays on a line of its own.
     """
-    windows = windows_of(lines_of(docs), least_words)
-    place = F.struct("doc_id", "first")
-    # Fingerprints in one place only can't belong to a repeated run.
-    shared = windows.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where(
-        F.col("a") != F.col("b")).select("fingerprint")
-    matched = windows.join(shared, "fingerprint", "left_semi")
-    firsts = matched.groupBy("fingerprint", "content").agg(
-        F.min(place).alias("original"), F.max(place).alias("latest")).where(F.col("original") != F.col("latest"))
-    later = matched.join(firsts, ["fingerprint", "content"]).where(place > F.col("original")).select(
-        "doc_id", "first", "last")
-    above = Window.partitionBy("doc_id").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
-    opens = F.when(F.col("first") <= F.max("last").over(above) + 1, 0).otherwise(1)
-    run = F.sum("_opens").over(Window.partitionBy("doc_id").orderBy("first", "last"))
-    return later.withColumn("_opens", opens).withColumn("_run", run).groupBy("doc_id", "_run").agg(
-        F.min("first").alias("first"), F.max("last").alias("last")).drop("_run")
+    # Every piece is a word with the space before it. Space at the end is a piece too.
+    pieces = F.split(text, f"(?<=[^\\x20\\x09-\\x0D])(?={SPACE})")
+
+    def after(pieces: Column, i: Column) -> Column:
+        run = F.get(runs, i)
+        end = F.coalesce(F.get(runs, i + 1)["first"], F.size(pieces))
+        kept = F.array_join(F.slice(pieces, run["end"] + 1, end - run["end"]), "")
+        space = lambda part: F.regexp_extract(part, f"^{SPACE}*", 0)
+        before = space(F.get(pieces, run["first"]))
+        moved = (run["first"] == 0) | (before.contains("\n") & ~space(kept).contains("\n"))
+        return F.when(moved & (kept != ""), F.concat(before, F.regexp_replace(kept, f"^{SPACE}+", ""))).otherwise(kept)
+
+    join = lambda pieces: F.concat(
+        F.array_join(F.slice(pieces, 1, F.get(runs, F.lit(0))["first"]), ""),
+        F.array_join(F.transform(F.sequence(F.lit(0), F.size(runs) - 1), lambda i: after(pieces, i)), ""))
+    # The array of one element binds the pieces, so that the text is split once.
+    return F.get(F.transform(F.array(pieces), join), F.lit(0))
 
 
 def drop_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
-    """`docs` with repeated runs of at least `least_words` words cut out of their texts.
+    """`docs` without the passages of at least `least_words` words that stand earlier.
+
+    Earlier means in a document with a smaller doc_id, or above in the same one. Passages are
+    equal when their words are, whatever space is between them. They may begin and end inside a
+    line. The first place of every passage stays.
 
-    All rows and columns stay. `removed_lines` is added and counts the lines cut out, blank ones
-    inside a run included. Texts that are null or empty, and rows without a doc_id, stay as they
-    are. Rows with the same doc_id count as one document, so the same lines go from each.
-    A column of the name `removed_lines` is replaced.
+    All rows and columns stay. `removed_lines` is added and counts the lines that are gone; a line
+    that lost only some words is still there. Texts that are null or empty, and rows without a
+    doc_id, stay as they are. Rows with the same doc_id count as one document, so the same
+    passages go from each. A column of the name `removed_lines` is replaced.
     """
-    runs = repeated_runs(docs, least_words).groupBy(F.col("doc_id").alias("_doc_id")).agg(
-        F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_runs"))
-    joined = docs.join(runs, docs["doc_id"] == runs["_doc_id"], "left").withColumn(
-        "_lines", F.when(F.col("_runs").isNotNull(), F.split(docs["text"], "\n")))
-    # What stays are the stretches before, between and after the runs.
-    count = F.size("_runs")
-    begin = lambda i: F.when(i == 0, F.lit(0)).otherwise(F.get("_runs", i - 1)["last"] + 1)
-    end = lambda i: F.when(i == count, F.size("_lines")).otherwise(F.get("_runs", i)["first"])
-    kept = F.flatten(F.transform(F.sequence(F.lit(0), count),
-                                 lambda i: F.slice("_lines", begin(i) + 1, end(i) - begin(i))))
-    text = F.when(F.col("_runs").isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
-    removed = F.aggregate("_runs", F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1)
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns
-                           if c != "removed_lines"],
-                         F.coalesce(removed, F.lit(0)).alias("removed_lines"))
+    opened = open_windows(docs.drop("removed_lines"), least_words)
+    firsts = first_places(opened, least_words)
+    found = opened.join(firsts, opened["doc_id"] == firsts["_doc_id"], "left").withColumn(
+        "_again", F.array_except("_open", F.coalesce("_first", F.array().cast("array<int>"))))
+    far = lambda a, b: F.coalesce(b - a > least_words, F.lit(True))
+    before = lambda i: F.when(i > 0, F.get("_again", i - 1))
+    runs = F.arrays_zip(
+        F.filter("_again", lambda at, i: far(before(i), at)).alias("first"),
+        F.transform(F.filter("_again", lambda at, i: far(at, F.get("_again", i + 1))),
+                    lambda at: at + least_words).alias("end"))
+    cut = found.withColumn("_runs", F.when(F.size("_again") > 0, runs)).withColumn(
+        "_text", F.when(F.col("_runs").isNotNull(), without_runs(F.col("text"), F.col("_runs"))))
+    lines = lambda text: F.when(text == "", 0).otherwise(F.size(F.split(text, "\n")))
+    return cut.select(*[F.coalesce("_text", "text").alias(c) if c == "text" else F.col(c)
+                        for c in docs.columns if c != "removed_lines"],
+                      F.coalesce(lines(F.col("text")) - lines(F.col("_text")), F.lit(0)).alias("removed_lines"))

@@ -63,7 +63,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the runs of lines cut out that stand earlier in the corpus."""
+    """Every document with the passages cut out that stand earlier in the corpus."""
     return line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
 
 

@@ -70,6 +70,18 @@ def cut_by_hand(texts: dict[int, str | None], least: int) -> dict[int, str | Non
     return out
 
 
+def words_cut_by_hand(texts: dict[int, str | None], least: int) -> dict[int, list[str]]:
+    """The words that stay when every stretch of `least` words already seen is cut."""
+    seen, out = {}, {}
+    for doc_id in sorted(texts):
+        words, cut = WORD.findall(texts[doc_id] or ""), set()
+        for a in range(len(words) - least + 1):
+            if seen.setdefault(tuple(words[a:a + least]), (doc_id, a)) != (doc_id, a):
+                cut.update(range(a, a + least))
+        out[doc_id] = [word for i, word in enumerate(words) if i not in cut]
+    return out
+
+
 def test_line_dedup_matches_cutting_by_hand(spark):
     rng = random.Random(5)
     lines = ["a b c", "d e", "f", " d e", "", "g h i j k l m", "n o"]
@@ -77,13 +89,29 @@ def test_line_dedup_matches_cutting_by_hand(spark):
     texts |= {60: None, 61: "", 62: "\n".join(lines), 63: "\n".join(lines), 64: "f\n" * 30}
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, removed_lines string")
     found = {r.doc_id: r.text for r in drop_repeated_lines(docs.repartition(4), 6).collect()}
-    assert found == cut_by_hand(texts, 6)
+    assert {i: WORD.findall(text or "") for i, text in found.items()} == words_cut_by_hand(texts, 6)
+    # Whatever goes when only whole lines are compared is gone here too.
+    for i, text in cut_by_hand(texts, 6).items():
+        left = iter(WORD.findall(text or ""))
+        assert all(word in left for word in WORD.findall(found[i] or ""))
+    assert found[60] is None and found[61] == ""
     assert found[63] == ""
     nameless = spark.createDataFrame([(None, "a b c\n" * 9)], "doc_id long, text string")
     assert drop_repeated_lines(nameless, 6).first().text == "a b c\n" * 9
     assert drop_repeated_lines(docs.limit(0), 6).count() == 0
 
 
+def test_passages_inside_lines_are_cut(spark):
+    # Made-up words; the passage of 55 words begins and ends inside a line in every document.
+    passage = " ".join(f"p{i}" for i in range(30)) + "\n" + " ".join(f"p{i}" for i in range(30, 55))
+    texts = [f"a b\nc {passage} d\n  e", f"f\ng {passage} h\n  i", f"j\n{passage} k", f"{passage}\n  l\n", passage,
+             f"m\n{passage}\n  n", " ".join(passage.split()[:49])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.removed_lines) for r in drop_repeated_lines(docs).collect()}
+    assert found == {0: (texts[0], 0), 1: ("f\ng h\n  i", 1), 2: ("j\nk", 1), 3: ("l\n", 2), 4: ("", 2),
+                     5: ("m\n  n", 2), 6: (texts[6], 0)}
+
+
 @pytest.fixture(scope="module")
 def two_languages(spark):
     # Invented languages whose words are made of different syllables.
