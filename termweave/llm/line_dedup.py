@@ -101,7 +101,7 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     equal when their words are, whatever space is between them. They may begin and end inside a
     line. The first place of every passage stays.
 
-    All rows and columns stay. `removed_lines` is added and counts the lines that are gone; a line
+    All rows and columns stay, and an empty table stays empty. `removed_lines` is added and counts the lines that are gone; a line
     that lost only some words is still there. Texts that are null or empty, and rows without a
     doc_id, stay as they are. Rows with the same doc_id count as one document, so the same
     passages go from each. A column of the name `removed_lines` is replaced.
@@ -119,6 +119,10 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     cut = found.withColumn("_runs", F.when(F.size("_again") > 0, runs)).withColumn(
         "_text", F.when(F.col("_runs").isNotNull(), without_runs(F.col("text"), F.col("_runs"))))
     lines = lambda text: F.when(text == "", 0).otherwise(F.size(F.split(text, "\n")))
-    return cut.select(*[F.coalesce("_text", "text").alias(c) if c == "text" else F.col(c)
-                        for c in docs.columns if c != "removed_lines"],
-                      F.coalesce(lines(F.col("text")) - lines(F.col("_text")), F.lit(0)).alias("removed_lines"))
+    # The optimizer would move a later filter on the new text below its computation, and repeat that
+    # computation. It leaves a filter on generated rows where it is.
+    columns = [c for c in docs.columns if c != "removed_lines"]
+    generated = cut.withColumn("_cut", F.array(F.struct(
+        F.coalesce("_text", "text").alias("text"),
+        F.coalesce(lines(F.col("text")) - lines(F.col("_text")), F.lit(0)).alias("removed_lines"))))
+    return generated.select(*[c for c in columns if c != "text"], F.inline("_cut")).select(*columns, "removed_lines")
