@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from termweave.llm import (
     compression_classifier,
+    filter_audit,
+    hash_ring,
     jaccard_join,
     language_id,
     line_dedup,
@@ -21,6 +23,7 @@ from termweave.llm import (
     token_files,
     vector_dedup,
     warc,
+    word_runs,
 )
 from termweave.session import scratch_path
 
@@ -114,3 +117,30 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its class of near copies and the number of its links."""
     return jaccard_join.link_documents(_table(spark, folder, "documents"))
+
+
+def documents_in_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in one of 40 shards, whose numbers of documents are at most one apart."""
+    dealt = hash_ring.deal_out(_table(spark, folder, "documents"), 40)
+    # The size of a stored row is that of its text and 16 bytes for its other fields.
+    return dealt.select("doc_id", (F.col("size") + 16).alias("size"), "text_crc32", F.lit("rows").alias("law"), "shard",
+                        "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each text filter removes in every language, for all orders of the filters."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """The longest run of repeated words of every document, with digests of all runs and of the collapsed text."""
+    found = word_runs.collapse_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    return found.withColumn("_longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_longest.before")).alias("start"),
+        F.col("_longest.length").alias("length"), (-F.col("_longest.shorter")).alias("period"),
+        F.expr("1000 * _longest.length div -_longest.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
