@@ -36,20 +36,20 @@ def posting_lists(counts: DataFrame) -> DataFrame:
     )
 
 
-def inverted_index(counts: DataFrame) -> DataFrame:
-    """Per term: `avg_freq`, `postings` and `postings_text`, in one aggregation.
+def inverted_index(counts: DataFrame, keys: tuple[str, ...] = ("term",)) -> DataFrame:
+    """Per term (or other `keys`): `avg_freq`, `postings` and `postings_text`, in one aggregation.
 
     The total and the document count come from the same grouping that
     collects the postings, so the counts are shuffled once.
     """
     return (
-        counts.groupBy("term").agg(
+        counts.groupBy(*keys).agg(
             F.sum("n").alias("_cf"),
             F.count(F.lit(1)).alias("_df"),
             _sorted_postings().alias("postings"),
         )
         .select(
-            "term",
+            *keys,
             rounded_average(F.col("_cf"), F.col("_df")).alias("avg_freq"),
             "postings",
             postings_text(F.col("postings")).alias("postings_text"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.ranking import with_global_position
 from termweave.functions.text import tab_fields
-from termweave.operators import index, scoring, terms
+from termweave.operators import index, index_runs, scoring, terms
 from termweave.plans.tables import Corpus, DirectoryCorpus, stored_lines
 from termweave.session import scratch_path
 from termweave.sources import folders, sinks, stored
@@ -68,10 +68,13 @@ def _written_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def index_line_fields() -> list[Column]:
+    return [_field(1).alias("term"), _field(2).cast("double").alias("avg_freq"), _field(3).alias("postings_text")]
+
+
 def parse_index_lines(lines: DataFrame) -> DataFrame:
     """`term, avg_freq, postings_text` of written index lines."""
-    return lines.select(
-        _field(1).alias("term"), _field(2).cast("double").alias("avg_freq"), _field(3).alias("postings_text"))
+    return lines.select(*index_line_fields())
 
 
 def inverted_index_job(spark: SparkSession, folder: str, output: str | None = None,
@@ -337,6 +340,37 @@ def run_comparison(spark: SparkSession, folder: str, run: str | None = None) ->
         F.when(F.col("stored_postings").isNotNull(), stored_docs).alias("stored_docs"), "fresh_docs")
 
 
+# ------------------------------------------------------------- stored runs
+
+def repair_index_runs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Save what can be saved of every unreadable stored index run; the stored lines stay as they are.
+
+    `output` gets a folder `index/run=<run>` of clean index lines in term order for each run, and the
+    folder `lost` with the lines that hold nothing usable (run, part, line_no, line). Both appear
+    together, when everything is written. Returns `run, term, avg_freq, postings_text` as written.
+    """
+    output = output or scratch_path(spark, "repaired")
+    lines = stored_lines(spark, folder, "index_lines")
+    unfinished = folders.unfinished_path(output)
+    repaired = index_runs.repaired_runs(lines)
+    (repaired.orderBy("run", "term")
+     .select("run", sinks.index_line(F.col("term"), F.col("avg_freq"), F.col("postings_text")).alias("line"))
+     .write.partitionBy("run").text(f"{unfinished}/index"))
+    index_runs.lost_lines(lines).write.parquet(f"{unfinished}/lost")
+    folders.publish(spark, unfinished, output)
+    written = spark.read.schema("line string, run string").text(f"{output}/index")
+    return written.select("run", *index_line_fields())
+
+
+def merge_index_runs(spark: SparkSession, folder: str, output: str | None = None,
+                     overwrite: bool = False) -> DataFrame:
+    """Merge all stored index runs into one index, each document as its newest run knows it."""
+    output = output or scratch_path(spark, "merged-index")
+    counts = index_runs.merged_runs(stored_lines(spark, folder, "index_lines"))
+    sinks.write_index(index.inverted_index(counts.repartitionByRange("term")), output, _mode(overwrite))
+    return parse_index_lines(_written_lines(spark, output))
+
+
 # ------------------------------------------------------------- incremental index
 
 def index_upsert(spark: SparkSession, folder: str, root: str | None = None,

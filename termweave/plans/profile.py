@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termweave.operators import approx, profile, terms
+from termweave.operators import approx, phrases, profile, terms
 from termweave.plans.tables import Corpus
 from termweave.sources.corpus import read_corpus
 
@@ -66,3 +66,8 @@ def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
 def approx_avg_freq_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of the terms' average frequency."""
     return approx.approx_avg_freq_quantiles(terms.average_frequency(Corpus(spark, folder).stats))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of words that stand next to each other more often than chance explains."""
+    return phrases.collocations(Corpus(spark, folder).doc_lines)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termweave.operators import scoring, search
+from termweave.operators import phrases, scoring, search
 from termweave.plans.tables import Corpus, lookups
 
 
@@ -42,3 +42,9 @@ def lookup_term_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Lookups per day and term, beside the term's document frequency."""
     corpus = Corpus(spark, folder)
     return search.lookup_term_demand(search.lookup_terms_with_time(lookups(spark, folder)), corpus.stats)
+
+
+def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold each lookup's words in a row, with the number of places."""
+    corpus = Corpus(spark, folder)
+    return phrases.phrase_search(lookups(spark, folder), corpus.doc_lines, corpus.counts)

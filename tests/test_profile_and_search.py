@@ -12,17 +12,17 @@ from tests.compare import assert_same_rows, duckdb_rows
 
 PROFILE_QUERIES = [
     "empty_documents", "shared_document_names", "corpus_statistics", "document_frequency_histogram",
-    "index_invariants", "decoding_issues", "corpus_snapshot",
+    "index_invariants", "decoding_issues", "corpus_snapshot", "collocations",
 ]
 SEARCH_QUERIES = [
     "lookup_log_terms", "term_lookup", "boolean_and_search", "ranked_search",
-    "unmatched_lookup_terms", "lookup_term_demand",
+    "unmatched_lookup_terms", "lookup_term_demand", "phrase_search",
 ]
 
 
 @pytest.mark.parametrize("name", PROFILE_QUERIES)
 def test_profile_matches_sql(spark, sf01, name):
-    assert_same_rows(getattr(profile, name)(spark, sf01), sf01, sql_text(name))
+    assert_same_rows(getattr(profile, name)(spark, sf01), sf01, sql_text(name), digits=9)
 
 
 @pytest.mark.parametrize("name", SEARCH_QUERIES)
@@ -35,7 +35,7 @@ def test_profile_on_odd_rows(spark, odd, name):
     assert_same_rows(getattr(profile, name)(spark, odd), odd, sql_text(name))
 
 
-@pytest.mark.parametrize("name", ["boolean_and_search", "ranked_search", "term_lookup"])
+@pytest.mark.parametrize("name", ["boolean_and_search", "ranked_search", "term_lookup", "phrase_search"])
 def test_search_on_odd_rows(spark, odd, name):
     assert_same_rows(getattr(search, name)(spark, odd), odd, sql_text(name), digits=9)
 
