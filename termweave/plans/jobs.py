@@ -11,6 +11,7 @@ folder, so the result is what was written.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ from termweave.sources import folders, sinks, stored
 PREVIEW_LINES = 100
 
 
+class MalformedIndex(ValueError):
+    """A stored index folder holds a line that can't be read."""
+
+
 def _mode(overwrite: bool) -> str:
     return "overwrite" if overwrite else "errorifexists"
 
@@ -148,12 +153,30 @@ def rank_index_folder(spark: SparkSession, index_folder: str, output: str, overw
         stored.read_text_folders(spark, [index_folder], number_lines=False), copies=False)
     for row in stored.run_report(lines).collect():
         if row.bad_lines:
-            raise ValueError(f"index folder {index_folder} has malformed lines: {row.first_bad}")
+            raise MalformedIndex(f"index folder {index_folder} has malformed lines: {row.first_bad}")
     sinks.write_ranking(stored.index_rows(lines).select("term", "avg_freq"), output, _mode(overwrite))
     return sinks.written_ranking(spark, output).select(
         "position", "term", _field(2).cast("float").alias("avg_freq"))
 
 
+def rank_index_folders(spark: SparkSession, root: str, output_root: str, overwrite: bool = False) -> DataFrame:
+    """Program 2 over every index folder directly under `root`: `run, position, term, avg_freq`.
+
+    Each ranking is written to a folder of the same name under `output_root`. A folder with a
+    malformed line is reported, and gives no ranking and no rows.
+    """
+    ranked = []
+    for run in folders.subfolders(spark, root):
+        try:
+            rows = rank_index_folder(spark, f"{root}/{run}", f"{output_root}/{run}", overwrite)
+        except MalformedIndex as problem:
+            print(problem)
+        else:
+            ranked.append(rows.select(F.lit(run).alias("run"), *rows.columns))
+    return reduce(DataFrame.unionByName, ranked, spark.createDataFrame(
+        [], "run string, position bigint, term string, avg_freq float"))
+
+
 # ------------------------------------------------------------- program 3
 
 def parse_score_lines(lines: DataFrame) -> DataFrame:

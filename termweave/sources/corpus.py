@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termweave.functions.text import strip_leading_bom
+from termweave.sources.files import list_files
+from termweave.sources.folders import qualified_path
 
 CORPUS_FILES_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType(), False),
@@ -37,6 +39,12 @@ CORPUS_LINES_SCHEMA = T.StructType([
     T.StructField("text", T.StringType(), False),
 ])
 
+# Local files are usually read along with their checksums, which fails for names such as `12:30.txt`.
+ANY_LOCAL_NAME = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 # What keys a document: its base name (the default), or its full path.
 DOC_KEYS = ("name", "path")
 
@@ -81,30 +89,23 @@ def read_corpus(files: DataFrame, lines: DataFrame, doc_key: str = "name",
 def read_corpus_dir(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read a real directory tree of text files as (entries, lines).
 
-    Spark's file listing skips hidden entries (`.`, `_`), decompresses `.gz`
-    files and decodes UTF-8 in line mode, which also removes a leading
-    byte-order mark and splits large files across tasks. Names in
-    `_metadata.file_name` are URL-encoded, so they are decoded back.
-    Zero-byte files yield no lines but are listed, so they still count as
-    documents. Line numbers are not kept (`line_no` is null): numbering the
-    lines of one file would need the whole file in one task, and no count
-    depends on them.
+    The entries come from `list_files`, so zero-byte files count as documents although they have no
+    lines. Spark's text reader skips hidden entries (`.`, `_`) too, decompresses `.gz` files and
+    decodes UTF-8 in line mode, which also removes a leading byte-order mark and splits large
+    files across tasks. Names in `_metadata.file_path` are URL-encoded, so they are decoded back.
+    Line numbers are not kept (`line_no` is null): numbering the lines of one file would need
+    the whole file in one task, and no count depends on them.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").text(path)
-    listed = raw.inputFiles()
-    entries = spark.createDataFrame([(p,) for p in listed], "url string").select(
-        F.xxhash64(_decoded_path("url")).alias("file_id"),
-        _decoded_path("url").alias("path"),
-    )
-    entries = entries.withColumn("doc", F.regexp_extract("path", "([^/]*)$", 1)).withColumn("name", F.col("doc"))
-    lines = raw.select(
-        F.xxhash64(_decoded_path("_metadata.file_path")).alias("file_id"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.col("value").alias("text"),
-    )
-    doc_lines = lines.join(entries.select("file_id", "doc"), "file_id").select(
-        "doc", "file_id", "line_no", "text")
-    return entries, doc_lines
+    entries = list_files(spark, path).select(
+        F.xxhash64("path").alias("file_id"), "path", F.col("name").alias("doc"), "name")
+    root = qualified_path(spark, path).rstrip("/")
+    below_root = F.substring(_decoded_path("_metadata.file_path"), len(root) + 2, 1 << 30)
+    lines = spark.read.options(recursiveFileLookup="true", **ANY_LOCAL_NAME).text(path).select(
+        below_root.alias("path"), F.col("value").alias("text")).select(
+        F.regexp_extract("path", "([^/]*)$", 1).alias("doc"), F.xxhash64("path").alias("file_id"),
+        F.lit(None).cast("bigint").alias("line_no"), "text")
+    # The text reader takes hidden names that hold an equals sign.
+    return entries, lines.filter(~F.col("doc").startswith("_") & ~F.col("doc").startswith("."))
 
 
 def _decoded_path(url: str) -> F.Column:

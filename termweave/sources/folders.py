@@ -22,6 +22,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme, as Spark names the files that it reads."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    return fs.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when `path` exists on its file system."""
     hadoop_path, fs = _hadoop_path(spark, path)

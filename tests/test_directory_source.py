@@ -7,6 +7,7 @@ import os
 
 from termweave.operators import index, scoring, terms
 from termweave.sources.corpus import read_corpus_dir
+from termweave.sources.files import list_files, write_text_files
 
 
 def _write(path: str, data: bytes) -> None:
@@ -39,3 +40,23 @@ def test_directory_corpus(spark, scratch):
     assert "secret" not in postings
     scores = {(r.doc, r.term): r.tfidf for r in scoring.tfidf(counts, terms.corpus_size_value(entries)).collect()}
     assert scores[("a.txt", "cherry")] < 0.2
+
+
+def test_written_files_are_read_back(spark, scratch):
+    root = os.path.join(scratch, "written")
+    # Made-up files with awkward names, one without lines, and one that moves to another folder.
+    rows = [("/x/c+d%.txt", 2, "b b", False), ("/x/c+d%.txt", 1, "﻿a", False), ("e f.txt", None, None, False),
+            ("/y/z/12:30 g.txt.gz", 1, "a", True), ("/y/_h=1.txt", 1, "hidden", False), ("/y/.i/j.txt", 1, "hidden", None)]
+    lines = spark.createDataFrame(rows, "path string, line_no long, text string, compressed boolean")
+    write_text_files(lines, root)
+    assert open(f"{root}/x/c+d%.txt", "rb").read() == "﻿a\nb b\n".encode()
+    assert gzip.open(f"{root}/y/z/12:30 g.txt.gz").read() == b"a\n" and os.path.getsize(f"{root}/e f.txt") == 0
+    assert {tuple(r) for r in list_files(spark, root).collect()} == {
+        ("x/c+d%.txt", "c+d%.txt"), ("e f.txt", "e f.txt"), ("y/z/12:30 g.txt.gz", "12:30 g.txt.gz")}
+    entries, doc_lines = read_corpus_dir(spark, root)
+    counts = terms.term_counts(terms.tokenize(doc_lines))
+    assert {tuple(r) for r in counts.collect()} == {("a", "c+d%.txt", 1), ("b", "c+d%.txt", 2), ("a", "12:30 g.txt.gz", 1)}
+    assert terms.corpus_size(entries).first().n_docs == 3
+    moved = os.path.join(scratch, "moved")
+    write_text_files(lines.unionByName(spark.createDataFrame([("new/empty.txt", None, None, False)], lines.schema)), moved)
+    assert terms.corpus_size(read_corpus_dir(spark, moved)[0]).first().n_docs == 4
