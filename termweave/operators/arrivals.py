@@ -6,6 +6,8 @@ its file was written. These reports follow files in landing order.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,25 +44,27 @@ def daily_new_terms(entries: DataFrame, first_seen: DataFrame) -> DataFrame:
 LATE_DELAY = "24 hours"
 
 
-def landing_watermarks(entries: DataFrame, delay: str = LATE_DELAY) -> DataFrame:
+def landing_watermarks(entries: DataFrame, delay: str = LATE_DELAY, latest: dt.datetime | None = None) -> DataFrame:
     """Per landing hour: `batch_hour, watermark`.
 
     Entries land in batches of one clock hour of `ingested_at`. Before a
     batch, the watermark is the latest `modified_at` of all earlier batches
-    minus `delay` (null before the first batch). The table has one row per
+    minus `delay` (null before the first batch). `latest` is the latest
+    `modified_at` of entries that landed before all of these. The table has one row per
     landing hour, so its size follows the time span, not the data; the
     running maximum over it is a small single-partition window.
     """
     hours = entries.groupBy(utc_hour(F.col("ingested_at")).alias("batch_hour")).agg(
         F.max("modified_at").alias("_latest"))
     earlier = Window.orderBy("batch_hour").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest(F.max("_latest").over(earlier), F.lit(latest).cast("timestamp"))
     return hours.select(
-        "batch_hour", (F.max("_latest").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("watermark"))
+        "batch_hour", (seen - F.expr(f"INTERVAL {delay}")).alias("watermark"))
 
 
-def classify_arrivals(entries: DataFrame, delay: str = LATE_DELAY) -> DataFrame:
+def classify_arrivals(entries: DataFrame, delay: str = LATE_DELAY, latest: dt.datetime | None = None) -> DataFrame:
     """Entries with `batch_hour`, `watermark` and `late` (written before the watermark)."""
-    marks = landing_watermarks(entries, delay)
+    marks = landing_watermarks(entries, delay, latest)
     return (
         entries.withColumn("batch_hour", utc_hour(F.col("ingested_at")))
         .join(marks, "batch_hour")

@@ -127,7 +127,11 @@ class ArrivalIndexer:
 
     def run(self, landing: str, files_per_batch: int = 1) -> None:
         """Process every file now in the landing area, then return."""
-        query = self.start(read_arrivals(self.spark, landing, files_per_batch))
+        self.run_over(read_arrivals(self.spark, landing, files_per_batch))
+
+    def run_over(self, arrivals: DataFrame) -> None:
+        """Process all that the stream `arrivals` has now, then return."""
+        query = self.start(arrivals)
         query.awaitTermination()
         if query.exception():
             raise RuntimeError(str(query.exception()))
