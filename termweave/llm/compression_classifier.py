@@ -1,9 +1,9 @@
 """Text quality by how much better good text's dictionary compresses it than bad text's.
 
-Two zstandard dictionaries are trained, one on text labelled good and one on text
-labelled bad. Every text is compressed with both. The normalised difference of the two
-sizes, and the size itself, become a probability by logistic regression on labelled
-texts that neither dictionary has seen.
+Two zstandard dictionaries are made, one of text labelled good and one of text labelled
+bad. Every text is compressed with both. The normalised difference of the two sizes, and
+the size itself, become a probability by logistic regression on labelled texts that neither
+dictionary has seen.
 """
 
 from __future__ import annotations
@@ -74,34 +74,46 @@ def logistic_weights(features: np.ndarray, good: np.ndarray, ridge: float = 0.1)
     return tuple(float(w) for w in weights)
 
 
-def fit_quality(docs: DataFrame, *, per_label: int = 2000, chars: int = 4000,
-                dictionary_bytes: int = 112_640) -> CompressionClassifier:
-    """Learn from `docs` (doc_id, text, quality), where quality is 1 for good and 0 for bad text.
+def dictionary_of(texts: list[str], size: int) -> bytes:
+    """A dictionary of what `texts` have in common, of up to `size` bytes.
 
-    The sample is bounded: `chars` characters of up to `per_label` texts of either kind.
-    Two thirds of it train the dictionaries and the rest the probability. With fewer than
-    20 texts of one kind, every score is the share of good texts, or 0.5 without labels.
+    zstandard can't train on a handful of blocks; these are then the dictionary themselves.
     """
     import zstandard
 
+    blocks = [data[i:i + BLOCK] for text in texts for data in (text.encode(),) for i in range(0, len(data), BLOCK)]
+    try:
+        return zstandard.train_dictionary(min(size, max(1024, sum(map(len, blocks)) // 8)), blocks).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(blocks)[:size]
+
+
+def fit_quality(docs: DataFrame, *, per_label: int = 1000, dictionary_bytes: int = 112_640) -> CompressionClassifier:
+    """Learn from `docs` (doc_id, text, quality), where quality is 1 for good and 0 for bad text.
+
+    The sample is bounded by `per_label`, the most texts of either kind, which are used whole. Two
+    thirds of it make the dictionaries, and the rest, which they don't know, the probability; a
+    single text does both. Probabilities are for text with the labels' own share of good text.
+    Without labels of one kind there is nothing to compare, and every score is that share, or 0.5
+    without any label.
+    """
+    marked = docs.where(F.col("quality").isin(0, 1))
     texts: dict[int, list[str]] = {0: [], 1: []}
-    for label, text in labelled_sample(docs.where(F.col("quality").isin(0, 1)), "quality", per_label, chars):
+    for label, text in labelled_sample(marked, "quality", per_label):
         if text:
             texts[int(label)].append(text)
-    counts = {row[0]: row[1] for row in docs.where(F.col("quality").isin(0, 1)).groupBy("quality").count().collect()}
+    counts = {row[0]: row[1] for row in marked.groupBy("quality").count().collect()}
     share = counts.get(1, 0) / sum(counts.values()) if counts else 0.5
-    if min(map(len, texts.values())) < 20:
+    if not texts[0] or not texts[1]:
         return CompressionClassifier(b"", b"", (), share)
-    dictionaries = {}
-    for label, all_texts in texts.items():
-        blocks = [data[i:i + BLOCK] for k, text in enumerate(all_texts) if k % 3
-                  for data in (text.encode(),) for i in range(0, len(data), BLOCK)]
-        size = min(dictionary_bytes, max(1024, sum(map(len, blocks)) // 8))
-        dictionaries[label] = zstandard.train_dictionary(size, blocks).as_bytes()
-    held = [(text, label) for label, all_texts in texts.items() for text in all_texts[::3]]
-    features = compressed_sizes([text for text, _ in held], dictionaries[0], dictionaries[1])
-    weights = logistic_weights(features, np.array([float(label) for _, label in held]))
-    return CompressionClassifier(dictionaries[0], dictionaries[1], weights, share)
+    bad, good = (dictionary_of([t for k, t in enumerate(texts[label]) if k % 3] or texts[label], dictionary_bytes)
+                 for label in (0, 1))
+    held = [(text, label) for label in (0, 1) for text in texts[label][::3]]
+    known = np.array([float(label) for _, label in held])
+    first, *others = logistic_weights(compressed_sizes([text for text, _ in held], bad, good), known)
+    # The sample has as many bad texts as good ones, or nearly so; the corpus need not.
+    odds = lambda part: np.log(part / (1 - part))
+    return CompressionClassifier(bad, good, (float(first + odds(share) - odds(known.mean())), *others), share)
 
 
 def quality_score(text: Column, classifier: CompressionClassifier, spark) -> Column:

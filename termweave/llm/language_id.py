@@ -24,7 +24,8 @@ SEGMENT = 1024
 def letters(text: str | None) -> bytes:
     """Lower-case words of `text`, with one space between and around them; empty if it has no letter."""
     words = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    return f" {words} ".encode() if words else b""
+    # Signs such as ½ and Ⅷ are left in words, but don't make a text one.
+    return f" {words} ".encode() if any(map(str.isalpha, words)) else b""
 
 
 @dataclass

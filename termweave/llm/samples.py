@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, label: str, per_label: int, chars: int) -> list[tuple]:
-    """Up to `per_label` texts for every value of `label`, each cut to `chars` characters.
+def labelled_sample(docs: DataFrame, label: str, per_label: int, chars: int | None = None) -> list[tuple]:
+    """Up to `per_label` texts for every value of `label`, each whole or cut to `chars` characters.
 
     `docs` has doc_id, text and the label. Rows with a null in one of them are passed over.
     Rows are taken by the hash of their doc_id, and the cut begins at a place given by the
@@ -25,7 +25,9 @@ def labelled_sample(docs: DataFrame, label: str, per_label: int, chars: int) ->
     picked = few.select("doc_id", label).withColumn("_rank", F.row_number().over(first)).where(
         F.col("_rank") <= per_label)
     ids = [row[0] for row in picked.select("doc_id").collect()]
-    start = F.pmod(order, F.greatest(F.length("text") - chars, F.lit(0)) + 1).cast("int") + 1
+    text = F.col("text")
+    if chars is not None:
+        text = text.substr(F.pmod(order, F.greatest(F.length("text") - chars, F.lit(0)) + 1).cast("int") + 1, F.lit(chars))
     taken = rows.where(F.col("doc_id").isin(ids)).select(
-        F.col(label), F.col("text").substr(start, F.lit(chars)), order.alias("_order"), "doc_id")
+        F.col(label), text, order.alias("_order"), "doc_id")
     return [(row[0], row[1]) for row in sorted(taken.collect(), key=lambda r: (str(r[0]), r[2], r[3], r[1]))]

@@ -124,7 +124,7 @@ def two_languages(spark):
 def test_languages_are_told_apart(spark, two_languages):
     known = spark.createDataFrame([*two_languages[:50], (900, None, "aa"), (901, "ka", None)],
                                   "doc_id long, text string, lang string")
-    texts = [*[(t, lang) for _, t, lang in two_languages[50:]], (None, "und"), ("", "und"), ("12 !?", "und"),
+    texts = [*[(t, lang) for _, t, lang in two_languages[50:]], (None, "und"), ("", "und"), ("12 !?", "und"), ("½ ② Ⅷ", "und"),
              (" ".join(t for _, t, lang in two_languages if lang == "aa") * 5, "aa")]
     rows = spark.createDataFrame(texts, "text string, lang string")
     found = rows.select("lang", language_of(F.col("text"), fit_languages(known), spark).alias("f")).collect()
@@ -144,3 +144,15 @@ def test_quality_is_learned_from_labels(spark, two_languages):
     held = [r for r in rows if 60 <= r.doc_id < 500]
     assert sum((r.score >= 0.5) == bool(r.quality) for r in held) >= 0.9 * len(held)
     assert fit_quality(docs.limit(0)).score(["x", None]).tolist() == [0.5, 0.5]
+
+
+def test_quality_is_learned_from_few_labels_too(spark, two_languages):
+    # Bad text is made up by putting signs after each word.
+    texts = [(i, text if i % 2 else text.replace(" ", "$$$ "), i % 2) for i, text, _ in two_languages[:12]]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, quality int")
+    classifier = fit_quality(docs)
+    clean, marked = two_languages[21][1], two_languages[20][1].replace(" ", "$$$ ")
+    good, bad, long_text, empty, nothing = classifier.score([clean, marked, clean * 2000, "", None])
+    assert good > bad and 0 <= long_text <= 1 and empty == nothing == 0.5
+    one_kind = fit_quality(docs.where("quality = 1"))
+    assert one_kind.score([clean, marked]).tolist() == [1.0, 1.0]
