@@ -125,4 +125,4 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     generated = cut.withColumn("_cut", F.array(F.struct(
         F.coalesce("_text", "text").alias("text"),
         F.coalesce(lines(F.col("text")) - lines(F.col("_text")), F.lit(0)).alias("removed_lines"))))
-    return generated.select(*[c for c in columns if c != "text"], F.inline("_cut")).select(*columns, "removed_lines")
+    return generated.select(*[c for c in columns if c != "text"], F.inline_outer("_cut")).select(*columns, "removed_lines")
