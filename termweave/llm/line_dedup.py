@@ -3,7 +3,10 @@
 Every stretch of `least_words` words is a window, and a window that stands earlier goes.
 Overlapping windows join into one passage, however long it is.
 
-Most windows need no comparison. About one in ten short word sequences is sampled, by the hash
+A text that equals an earlier one needs no look at its words: all of its windows stand earlier, and
+no window stands first in it. So only the first document of every text is compared with others.
+
+Most of its windows need no comparison either. About one in ten short word sequences is sampled, by the hash
 of its first word, and a window around a sequence that the corpus has once can't be repeated.
 The others, also those without a sampled sequence, are compared in full.
 
@@ -31,12 +34,23 @@ def sequence_length(least_words: int) -> int:
     return max(1, least_words // 6)
 
 
+def with_new_texts(docs: DataFrame) -> DataFrame:
+    """`docs` with _new, whether no document with a smaller doc_id has the same text.
+
+    Of rows with the same doc_id, all are new if one is.
+    """
+    firsts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).groupBy(
+        F.xxhash64("text").alias("content")).agg(F.min("doc_id").alias("_new_id")).select("_new_id").distinct()
+    return docs.join(firsts, docs["doc_id"] == firsts["_new_id"], "left").withColumn(
+        "_new", F.col("_new_id").isNotNull()).drop("_new_id")
+
+
 def single_places(docs: DataFrame, least_words: int) -> DataFrame:
-    """_doc_id and _single, the places (words from 0) of sampled sequences that the corpus has once."""
+    """_doc_id and _single, the places (words from 0) of sampled sequences that the new texts have once."""
     length = sequence_length(least_words)
-    words = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
-        "doc_id", words_of(F.col("text")).alias("words"))
-    sampled = words.select("doc_id", "words", F.posexplode("words").alias("at", "word")).where(
+    words = docs.select("doc_id", F.when(F.col("_new"), words_of(F.col("text"))).alias("words"))
+    # An outer explode keeps the join below as it is, so that its shuffles are used again.
+    sampled = words.select("doc_id", "words", F.posexplode_outer("words").alias("at", "word")).where(
         (F.xxhash64("word") % SAMPLED == 0) & (F.col("at") <= F.size("words") - length))
     single = sampled.groupBy(F.xxhash64(F.slice("words", F.col("at") + 1, length)).alias("sequence")).agg(
         F.count("*").alias("n"), F.min("doc_id").alias("_doc_id"), F.min("at").alias("at")).where("n = 1")
@@ -44,9 +58,10 @@ def single_places(docs: DataFrame, least_words: int) -> DataFrame:
 
 
 def open_windows(docs: DataFrame, least_words: int) -> DataFrame:
-    """`docs` with _open, the first words of all windows that hold no sequence of `single_places`."""
+    """`docs` with _new and _open, the first words of all windows without a sequence of `single_places`."""
     length = sequence_length(least_words)
     inside = least_words - length
+    docs = with_new_texts(docs)
     single = single_places(docs, least_words)
     joined = docs.join(single, docs["doc_id"] == single["_doc_id"], "left").drop("_doc_id")
     usable = F.col("doc_id").isNotNull() & F.col("text").isNotNull()
@@ -62,8 +77,9 @@ def open_windows(docs: DataFrame, least_words: int) -> DataFrame:
 
 def first_places(opened: DataFrame, least_words: int) -> DataFrame:
     """_doc_id and _first, the first words of the open windows that stand nowhere earlier."""
-    words = opened.select("doc_id", "_open", F.when(F.size("_open") > 0, words_of(F.col("text"))).alias("words"))
-    # An outer explode keeps the join below as it is, so that its shuffles are used again for the cut.
+    compared = opened.select("doc_id", "text", F.when(F.col("_new"), F.col("_open")).alias("_open"))
+    words = compared.select("doc_id", "_open", F.when(F.size("_open") > 0, words_of(F.col("text"))).alias("words"))
+    # The outer explode is for the shuffles' sake here too.
     windows = words.select("doc_id", "words", F.explode_outer("_open").alias("at")).where(F.col("at").isNotNull())
     firsts = windows.groupBy(F.xxhash64(F.slice("words", F.col("at") + 1, least_words)).alias("content")).agg(
         F.min(F.struct("doc_id", "at")).alias("place"))
