@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from string import punctuation
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -218,23 +219,44 @@ def tokenizer_table(path: str, drops_space: bool) -> ChunkTable:
     return ChunkTable(word_encoder(path) if drops_space else byte_level_encoder(path))
 
 
+@lru_cache(maxsize=4)
+def plain_tokenizer(path: str) -> tuple[Any, list[str]]:
+    """The tokenizer at `path` as it is, and its special tokens."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    return tokenizer, [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
 def encode_texts(texts: list[str | None], path: str, end_id: int, drops_space: bool) -> Iterator[bytes]:
     """Ids of each text with `end_id` appended, as little-endian 32-bit bytes; null is empty.
 
     `drops_space` says that the tokenizer ignores white space (it marks word ends),
     else it is a byte-level one that keeps it. Texts are handled some megabytes at a
-    time, so that their chunks never all stand in memory at once.
+    time, so that their chunks never all stand in memory at once. A text that holds one of the
+    tokenizer's special tokens gets that token's id there, and is encoded as a whole.
     """
     table = tokenizer_table(path, drops_space)
     split = word_chunks if drops_space else byte_level_chunks
     end = end_id.to_bytes(4, "little")
     skip = 0 if drops_space else 4  # the id of the line break before a byte-level text
+    tokenizer, special = plain_tokenizer(path)
+
+    def encode(part: list[str]) -> Iterator[bytes]:
+        marked = [any(token in text for token in special) for text in part]
+        chunked = table.join(split(["" if whole else text for text, whole in zip(part, marked, strict=True)]))
+        for text, whole, ids in zip(part, marked, chunked, strict=True):
+            if whole:
+                yield np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() + end
+            else:
+                yield ids[skip:] + end
+
     part: list[str] = []
     size = 0
     for text in texts:
         part.append(text or "")
         size += len(part[-1])
         if size > 4_000_000:
-            yield from (ids[skip:] + end for ids in table.join(split(part)))
+            yield from encode(part)
             part, size = [], 0
-    yield from (ids[skip:] + end for ids in table.join(split(part)))
+    yield from encode(part)

@@ -16,7 +16,7 @@ from termweave.llm.token_coding import Coder, FrequencyTable
 from termweave.llm.token_files import read_tokens, write_tokens
 
 # Made-up texts with uneven spaces, control characters, marks and repeats.
-TEXTS = [None, "", " ", "  a  b   c ", "x\n\n  y\n", "word word\nWord", "I'm 'll 's", "éé é́ ó", "<|endoftext|> </s>",
+TEXTS = [None, "", " ", "  a  b   c ", "x\n\n  y\n", "word word\nWord", "I'm 'll 's", "éé é́ ó", "<|endoftext|> </s>", "a <|endoftext|>b\n<|endoftext|>", "x [UNK]y</w> <unk>",
          "a\x1cb \x1c c\x0b\0d", "\0a \0b", "a\xa0b　c", "▁x ▁ y", "😀 1 23", "long " * 3000, "b" * 5000]
 SCHEMA = "doc_id long, text string, ids string, start string"
 
@@ -30,7 +30,6 @@ def expected(name: str, end: int) -> list[list[int]]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(text or "", add_special_tokens=False).ids + [end] for text in TEXTS]
 
 
@@ -41,7 +40,6 @@ def test_chunks_give_the_ids_of_the_whole_text(texts):
 
     for name, drops_space in (("byte_bpe_50k.json", False), ("word_bpe_49k.json", True)):
         tokenizer = Tokenizer.from_file(tokenizer_file(name))
-        tokenizer.encode_special_tokens = True
         found = [np.frombuffer(ids, "<u4").tolist() for ids in encode_texts(texts, tokenizer_file(name), 7, drops_space)]
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids + [7] for text in texts]
 
