@@ -111,23 +111,24 @@ def phrase_rates(texts: list[bytes], automata: list[SuffixAutomaton]) -> np.ndar
                      for a in automata], axis=1)
 
 
-def fit_languages(docs: DataFrame, *, per_language: int = 300, chars: int = 120,
-                  most_bytes: int = 1_000_000) -> dict[str, SuffixAutomaton]:
+def fit_languages(docs: DataFrame, *, per_language: int = 300, chars: int = 100_000,
+                  all_chars: int = 1_000_000) -> dict[str, SuffixAutomaton]:
     """One automaton for every language of `docs` (doc_id, text, lang).
 
-    Each is built from a bounded sample: `chars` characters of up to `per_language` texts,
-    less when many languages share `most_bytes`. A third of the sample stays out of the
-    automaton and gives the usual phrase rate.
+    Each is built from a bounded sample of whole texts: up to `per_language` of them, with about
+    `chars` characters together, or fewer when many languages share `all_chars`. A third of the
+    texts stays out of the automaton and gives the usual phrase rate.
     """
+    languages = docs.agg(F.count_distinct("lang")).first()[0]
     found: dict[str, list[bytes]] = {}
-    for lang, text in labelled_sample(docs, "lang", per_language, chars):
+    for lang, text in labelled_sample(docs, "lang", per_language, min(chars, all_chars // max(1, languages))):
         if clean := letters(text):
             found.setdefault(str(lang), []).append(clean)
     automata = {}
     for lang, texts in sorted(found.items()):
         held = texts[::3] if len(texts) >= 3 else texts
-        kept = [t for i, t in enumerate(texts) if i % 3] or texts
-        automaton = SuffixAutomaton.of(b"".join(kept)[:max(2000, most_bytes // len(found))])
+        kept = [t for i, t in enumerate(texts) if i % 3] if len(texts) >= 3 else texts
+        automaton = SuffixAutomaton.of(b"".join(kept))
         automaton.usual = max(1e-3, float(phrase_rates([b"".join(held)], [automaton])[0, 0]))
         automata[lang] = automaton
     return automata

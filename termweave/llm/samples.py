@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, label: str, per_label: int, chars: int | None = None) -> list[tuple]:
-    """Up to `per_label` texts for every value of `label`, each whole or cut to `chars` characters.
+def labelled_sample(docs: DataFrame, label: str, per_label: int, chars: int) -> list[tuple]:
+    """Up to `per_label` whole texts for every value of `label`, of about `chars` characters together.
 
     `docs` has doc_id, text and the label. Rows with a null in one of them are passed over.
-    Rows are taken by the hash of their doc_id, and the cut begins at a place given by the
-    same hash. The sample depends only on the rows. It is found from the ids first, so
+    Rows are taken by the hash of their doc_id, but texts of more than twice the length that
+    `chars` leaves for each come after all others. The last text taken may exceed `chars`,
+    and none is cut. The sample depends only on the rows. It is found from the ids first, so
     texts outside it are never moved. Returns (label, text) pairs in a fixed order.
     """
     rows = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull() & F.col(label).isNotNull())
@@ -21,13 +22,11 @@ def labelled_sample(docs: DataFrame, label: str, per_label: int, chars: int | No
     share = F.coalesce(*[F.when(F.col(label) == value, F.lit(min(1.0, (2 * per_label + 50) / n)))
                          for value, n in counts], F.lit(0.0))
     few = rows.where(F.pmod(order, F.lit(1 << 30)) < share * (1 << 30))
-    first = Window.partitionBy(label).orderBy(F.pmod(order, F.lit(1 << 30)), "doc_id")
-    picked = few.select("doc_id", label).withColumn("_rank", F.row_number().over(first)).where(
-        F.col("_rank") <= per_label)
-    ids = [row[0] for row in picked.select("doc_id").collect()]
-    text = F.col("text")
-    if chars is not None:
-        text = text.substr(F.pmod(order, F.greatest(F.length("text") - chars, F.lit(0)) + 1).cast("int") + 1, F.lit(chars))
-    taken = rows.where(F.col("doc_id").isin(ids)).select(
-        F.col(label), text, order.alias("_order"), "doc_id")
+    first = Window.partitionBy(label).orderBy(
+        F.greatest("_chars", F.lit(2 * chars // per_label)), F.pmod(order, F.lit(1 << 30)), "doc_id")
+    before = F.sum("_chars").over(first.rowsBetween(Window.unboundedPreceding, -1))
+    picked = few.select("doc_id", label, F.length("text").alias("_chars")).select(
+        "doc_id", F.row_number().over(first).alias("_rank"), F.coalesce(before, F.lit(0)).alias("_before"))
+    ids = [row[0] for row in picked.where((F.col("_rank") <= per_label) & (F.col("_before") < chars)).collect()]
+    taken = rows.where(F.col("doc_id").isin(ids)).select(F.col(label), "text", order.alias("_order"), "doc_id")
     return [(row[0], row[1]) for row in sorted(taken.collect(), key=lambda r: (str(r[0]), r[2], r[3], r[1]))]

@@ -53,16 +53,19 @@ def open_file(folder: str, name: str) -> Any:
 
 
 def range_shards(df: DataFrame, key: str, size: Column, shard_size: int,
-                 per_shard: int = 100) -> tuple[int, Callable[[Column], Column]]:
+                 per_shard: int = 100, most_shards: int = 8000) -> tuple[int, Callable[[Column], Column]]:
     """Cut the order of the whole-number `key` into ranges of about `shard_size` each.
 
+    There are `most_shards` at most, so that the bounds stay small; ranges of a very large
+    table are larger instead, and their writers begin new files within them.
+
     Returns the number of ranges and a function from a key to its range. The bounds come
     from the keys with the smallest hashes, about `per_shard` for each range. They depend
     on the rows alone, not on how Spark has dealt them out, so a repeated job cuts at the
     same places. Keys that are null fall into the first range.
     """
     total, rows = df.agg(F.coalesce(F.sum(size), F.lit(0)), F.count("*")).first()
-    shards = max(1, -(-int(total) // shard_size))
+    shards = min(most_shards, max(1, -(-int(total) // shard_size)))
     if shards == 1:
         return 1, lambda column: F.lit(0)
     one_in = max(1, rows // (shards * per_shard))

@@ -94,6 +94,17 @@ def test_packing_places_every_token_once(docs):
         assert end <= 64
 
 
+@pytest.mark.parametrize("partitions", [1, 50])
+def test_packing_wastes_little_however_rows_are_dealt(spark, partitions):
+    # Made-up documents of very different lengths.
+    sizes = np.random.default_rng(3).lognormal(3, 1, 3000).astype(int)
+    texts = spark.createDataFrame([(i, "word " * int(n)) for i, n in enumerate(sizes)], "doc_id long, text string")
+    rows = pack_documents(texts.repartition(partitions), tokenizer_file("word_bpe_49k.json"), 0, length=256).collect()
+    assert len({(row.doc_id, row.piece) for row in rows}) == len(rows)
+    least = -(-sum(row.length for row in rows) // 256)
+    assert len({row.sequence_id for row in rows}) <= 1.01 * least + 1
+
+
 def test_best_fit_closes_the_fullest():
     open_ = OpenSequences(10, 2, 0)
     assert [open_.place(n) for n in (4, 7, 3)] == [(0, 0), (1, 0), (1, 7)]
