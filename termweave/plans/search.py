@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termweave.operators import phrases, scoring, search
+from termweave.operators import passages, phrases, scoring, search, spelling
 from termweave.plans.tables import Corpus, lookups
 
 
@@ -48,3 +48,16 @@ def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold each lookup's words in a row, with the number of places."""
     corpus = Corpus(spark, folder)
     return phrases.phrase_search(lookups(spark, folder), corpus.doc_lines, corpus.counts)
+
+
+def search_result_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passage of every document that ranked search returns which holds the most of the lookup's terms."""
+    return passages.search_result_passages(
+        ranked_search(spark, folder), lookups(spark, folder), Corpus(spark, folder).doc_lines)
+
+
+def spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to three corpus terms that are likely meant by each looked-up term that the corpus lacks."""
+    stats = Corpus(spark, folder).stats
+    asked = search.lookup_log_terms(lookups(spark, folder)).select("term").distinct()
+    return spelling.spelling_suggestions(asked.join(stats, "term", "left_anti"), stats)
