@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.operators import index, ranking, scoring, terms
+from termweave.operators import index, ranking, scoring, terms, topics
 from termweave.plans.tables import Corpus
 
 
@@ -122,3 +122,9 @@ def document_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest-scored terms of every document."""
     corpus = Corpus(spark, folder)
     return scoring.document_keywords(scoring.tfidf(corpus.counts, corpus.n_docs))
+
+
+def document_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in 20 topics, each named by its five heaviest terms."""
+    corpus = Corpus(spark, folder)
+    return topics.document_topics(scoring.tfidf(corpus.counts, corpus.n_docs))
