@@ -21,7 +21,8 @@ def term_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def boolean_and_search(spark: SparkSession, folder: str) -> DataFrame:
     """Documents containing all terms of each lookup."""
-    return search.boolean_and_search(lookups(spark, folder), Corpus(spark, folder).counts)
+    corpus = Corpus(spark, folder)
+    return search.boolean_and_search(lookups(spark, folder), corpus.counts, corpus.n_docs)
 
 
 def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
