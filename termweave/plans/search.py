@@ -30,7 +30,7 @@ def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
     corpus = Corpus(spark, folder)
     asked = lookups(spark, folder)
     scores = scoring.tfidf(corpus.counts, corpus.n_docs, only_terms=search.lookup_log_terms(asked))
-    return search.ranked_search(asked, scores)
+    return search.ranked_search(asked, scores, n_docs=corpus.n_docs)
 
 
 def unmatched_lookup_terms(spark: SparkSession, folder: str) -> DataFrame:
