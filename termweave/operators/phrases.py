@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweave.functions.text import token_array
-from termweave.operators.terms import term_stats
 
 LINES_PER_BLOCK = 10_000
+PLACES_PER_BLOCK = 10_000
 
 
 def placed_lines(doc_lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
@@ -34,36 +34,51 @@ def placed_lines(doc_lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -
         "doc", "file_id", "line_no", (F.col("before") + F.col("inside")).cast("bigint").alias("first"), "tokens")
 
 
+def token_runs(doc_lines: DataFrame, places_per_block: int = PLACES_PER_BLOCK) -> DataFrame:
+    """`doc, file_id, place, run`: two and three tokens in a row from every place, joined by a space, also over line ends."""
+    lines = placed_lines(doc_lines)
+    first, block = F.col("first"), lambda place: F.floor(place / places_per_block)
+    home = block(first + F.size("tokens") - 1)
+    # A line's last tokens need the two after them, so it also goes to the blocks of the two places before it.
+    shared = lines.select("*", home.alias("home"), F.explode(F.array_distinct(F.array(
+        home, *(block(F.greatest(first - back, F.lit(0))) for back in (1, 2))))).alias("block"))
+    head = F.slice("tokens", 1, 2)
+    later = Window.partitionBy("file_id", "block").orderBy("first")
+    none = F.array().cast("array<string>")
+    words = shared.select("*", F.concat("tokens", *(
+        F.coalesce(F.lead(head, ahead).over(later), none) for ahead in (1, 2))).alias("words")).filter(
+        F.col("block") == F.col("home"))
+    two = F.concat_ws(" ", "term", F.get("words", F.col("i") + 1))
+    return words.select("doc", "file_id", "first", "words", F.posexplode("tokens").alias("i", "term")).select(
+        "doc", "file_id", (first + F.col("i")).alias("place"), F.explode(F.array(
+            F.when(F.get("words", F.col("i") + 1).isNotNull(), two),
+            F.concat(two, F.lit(" "), F.get("words", F.col("i") + 2)))).alias("run")).filter(F.col("run").isNotNull())
+
+
 def phrase_search(lookups: DataFrame, doc_lines: DataFrame, counts: DataFrame) -> DataFrame:
     """`lookup_id, doc, hits`: how often a document has a lookup's words in a row and in order.
 
-    Overlapping places all count. Equal phrases are searched once. The search starts from the places
-    of a phrase's rarest word and looks for the others around them, so a common word in a
-    phrase costs no more than its rarest one. `counts` are the corpus's term counts.
+    Overlapping places all count. Equal phrases are searched once. The search starts from the places where
+    a phrase's first words (up to three) stand in a row, and looks for the others after them. Single common
+    words have too many places to start from. `counts` are the corpus's term counts.
     """
     asked = lookups.select("lookup_id", token_array(F.col("query")).alias("phrase")).filter(F.size("phrase") > 0)
-    phrases = asked.select("phrase").distinct()
-    single = phrases.filter(F.size("phrase") == 1).select("phrase", F.get("phrase", F.lit(0)).alias("term")).join(
-        counts, "term").select("phrase", "doc", F.col("n").alias("hits"))
-
-    words = phrases.filter(F.size("phrase") > 1).select("phrase", F.posexplode("phrase").alias("offset", "term"))
-    # A phrase with a word that the corpus lacks is left out at once.
-    rarest = words.join(term_stats(counts).select("term", "cf"), "term").groupBy("phrase").agg(
-        F.min(F.struct("cf", "offset", "term")).alias("rarest"), F.count(F.lit(1)).alias("known")).filter(
-        F.col("known") == F.size("phrase")).select("phrase", "rarest.offset", "rarest.term")
-    places = placed_lines(doc_lines).select("doc", "file_id", "first", F.posexplode("tokens").alias("i", "term")).select(
-        "term", "doc", "file_id", (F.col("first") + F.col("i")).alias("place"))
-    starts = rarest.join(places, "term").select(
-        "phrase", "doc", "file_id", (F.col("place") - F.col("offset")).alias("start")).filter(F.col("start") >= 0)
-    expected = starts.select("*", F.posexplode("phrase").alias("offset", "term")).withColumn(
-        "place", F.col("start") + F.col("offset"))
-    hits = (
-        expected.join(places.drop("doc"), ["term", "file_id", "place"])
-        .groupBy("phrase", "doc", "file_id", "start").agg(F.count(F.lit(1)).alias("found"))
-        .filter(F.col("found") == F.size("phrase"))
-        .groupBy("phrase", "doc").agg(F.count(F.lit(1)).alias("hits"))
-    )
-    return asked.join(single.unionByName(hits), "phrase").select("lookup_id", "doc", "hits")
+    # The join that finds a single word's documents also returns them: a common word has too many to move again.
+    single = asked.filter(F.size("phrase") == 1).select("lookup_id", F.get("phrase", F.lit(0)).alias("term")).join(
+        counts, "term").select("lookup_id", "doc", F.col("n").alias("hits"))
+
+    phrases = asked.select("phrase").distinct().filter(F.size("phrase") > 1)
+    starts = phrases.select("phrase", F.array_join(F.slice("phrase", 1, 3), " ").alias("run")).join(
+        token_runs(doc_lines), "run").select("phrase", "doc", "file_id", F.col("place").alias("start"))
+    places = placed_lines(doc_lines).select("file_id", "first", F.posexplode("tokens").alias("i", "term")).select(
+        "term", "file_id", (F.col("first") + F.col("i")).alias("place"))
+    rest = starts.filter(F.size("phrase") > 3).select("*", F.posexplode("phrase").alias("offset", "term")).filter(
+        F.col("offset") >= 3).withColumn("place", F.col("start") + F.col("offset"))
+    longer = rest.join(places, ["term", "file_id", "place"]).groupBy("phrase", "doc", "file_id", "start").agg(
+        F.count(F.lit(1)).alias("found")).filter(F.col("found") == F.size("phrase") - 3)
+    hits = starts.filter(F.size("phrase") <= 3).unionByName(longer.drop("found")).groupBy("phrase", "doc").agg(
+        F.count(F.lit(1)).alias("hits"))
+    return asked.join(hits, "phrase").select("lookup_id", "doc", "hits").unionByName(single)
 
 
 def neighbour_counts(doc_lines: DataFrame) -> DataFrame:

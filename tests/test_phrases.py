@@ -46,3 +46,12 @@ def test_neighbours_are_counted_once(spark):
     doc_lines, tokens = _corpus(spark)
     want = Counter(pair for words in tokens.values() for pair in zip(words, words[1:]))
     assert {(r["first"], r.second): r.n for r in phrases.neighbour_counts(doc_lines).collect()} == want
+
+
+def test_runs_of_tokens_go_over_lines_and_blocks(spark):
+    doc_lines, tokens = _corpus(spark)
+    want = sorted((i, k, " ".join(words[k:k + n])) for i, words in tokens.items() for n in (2, 3)
+                  for k in range(len(words) - n + 1))
+    for size in (3, 10_000):
+        runs = phrases.token_runs(doc_lines, places_per_block=size)
+        assert sorted(map(tuple, runs.select("file_id", "place", "run").collect())) == want
