@@ -88,10 +88,12 @@ def dictionary_of(texts: list[str], size: int) -> bytes:
         return b"".join(blocks)[:size]
 
 
-def fit_quality(docs: DataFrame, *, per_label: int = 1000, chars: int = 8_000_000,
+def fit_quality(docs: DataFrame, labels: DataFrame | None = None, *, per_label: int = 1000, chars: int = 8_000_000,
                 dictionary_bytes: int = 112_640) -> CompressionClassifier:
     """Learn from `docs` (doc_id, text, quality), where quality is 1 for good and 0 for bad text.
 
+    The quality may also come from a table `labels` (doc_id, quality); then only the sampled texts are moved.
+
     The sample is bounded by `per_label`, the most texts of either kind, and by about `chars`
     characters of each kind. Texts are used whole. Two thirds of them make the dictionaries, and
     the rest, which they don't know, the probability; a single text does both. Probabilities are
@@ -99,9 +101,14 @@ def fit_quality(docs: DataFrame, *, per_label: int = 1000, chars: int = 8_000_00
     Without labels of one kind there is nothing to compare, and every score is that share, or 0.5
     without any label.
     """
-    marked = docs.where(F.col("quality").isin(0, 1))
+    known = F.col("quality").isin(0, 1)
+    if labels is None:
+        docs = marked = docs.where(known)
+    else:
+        labels = labels.where(known)
+        marked = docs.select("doc_id").join(labels, "doc_id")
     texts: dict[int, list[str]] = {0: [], 1: []}
-    for label, text in labelled_sample(marked, "quality", per_label, chars):
+    for label, text in labelled_sample(docs, "quality", per_label, chars, labels):
         if text:
             texts[int(label)].append(text)
     counts = {row[0]: row[1] for row in marked.groupBy("quality").count().collect()}

@@ -103,7 +103,7 @@ def quality_classifier(spark: SparkSession, folder: str) -> compression_classifi
     """The quality classifier learned from two thirds of the labels; the others can test it."""
     labels = _table(spark, folder, "labels").where(_fold(3) != 1).select("doc_id", "quality")
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return compression_classifier.fit_quality(docs.join(labels, "doc_id"))
+    return compression_classifier.fit_quality(docs, labels)
 
 
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from termweave.llm import quality_rules
 from termweave.llm.compression_classifier import fit_quality, quality_score
 from termweave.llm.language_id import fit_languages, language_of
 from termweave.llm.line_dedup import drop_repeated_lines
+from termweave.llm.samples import labelled_lengths, labelled_sample
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -146,6 +147,18 @@ def test_quality_is_learned_from_labels(spark, two_languages):
     assert fit_quality(docs.limit(0)).score(["x", None]).tolist() == [0.5, 0.5]
 
 
+def test_texts_do_not_meet_their_labels_before_the_sample_is_known(spark):
+    docs = spark.createDataFrame([(1, "abc"), (2, None), (3, "de"), (4, "f")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 1), (4, None)], "doc_id long, quality int")
+    lengths = labelled_lengths(docs, "quality", labels)
+    assert sorted(map(tuple, lengths.collect())) == [(1, 0, 3), (3, 1, 2)]
+    plan = lengths._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().apply(0)
+    assert "text" not in plan.output().mkString(",")
+    assert labelled_sample(docs, "quality", 10, 1000, labels) == [(0, "abc"), (1, "de")]
+
+
 def test_quality_is_learned_from_few_labels_too(spark, two_languages):
     # Bad text is made up by putting signs after each word.
     texts = [(i, text if i % 2 else text.replace(" ", "$$$ "), i % 2) for i, text, _ in two_languages[:12]]
