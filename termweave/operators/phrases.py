@@ -21,17 +21,20 @@ def placed_lines(doc_lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -
 
     `first` is the place of the line's first token in its file, from 0.
     """
+    # Tokens hold no spaces. Joined by spaces they take half the room of an array in a shuffle.
     lines = doc_lines.select(
         "doc", "file_id", "line_no", F.floor(F.col("line_no") / lines_per_block).alias("block"),
-        token_array(F.col("text")).alias("tokens")).filter(F.size("tokens") > 0)
+        token_array(F.col("text")).alias("tokens")).filter(F.size("tokens") > 0).select(
+        "doc", "file_id", "line_no", "block", F.size("tokens").alias("n"), F.array_join("tokens", " ").alias("words"))
     earlier = lambda window: F.coalesce(
         F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    blocks = lines.groupBy("file_id", "block").agg(F.sum(F.size("tokens")).alias("n")).select(
+    blocks = lines.groupBy("file_id", "block").agg(F.sum("n").alias("n")).select(
         "file_id", "block", earlier(Window.partitionBy("file_id").orderBy("block")).alias("before"))
-    inside = lines.withColumn("n", F.size("tokens")).withColumn(
+    inside = lines.withColumn(
         "inside", earlier(Window.partitionBy("file_id", "block").orderBy("line_no")))
     return inside.join(blocks, ["file_id", "block"]).select(
-        "doc", "file_id", "line_no", (F.col("before") + F.col("inside")).cast("bigint").alias("first"), "tokens")
+        "doc", "file_id", "line_no", (F.col("before") + F.col("inside")).cast("bigint").alias("first"),
+        F.split("words", " ", -1).alias("tokens"))
 
 
 def token_runs(doc_lines: DataFrame, places_per_block: int = PLACES_PER_BLOCK) -> DataFrame:

@@ -78,3 +78,12 @@ def test_passages_hold_the_most_terms(spark, places_per_block):
         width=6, places_per_block=places_per_block).collect()
     assert len(found) == len(want)
     assert {tuple(row) for row in found} == want
+
+
+def test_single_tokens_are_not_moved_to_find_passages(spark):
+    lines = spark.createDataFrame([("d", 1, 1, "a b c")], "doc string, file_id long, line_no long, text string")
+    found = search_result_passages(
+        spark.createDataFrame([(1, 1, "d")], "lookup_id long, position int, doc string"),
+        spark.createDataFrame([(1, "b")], "lookup_id long, query string"), lines)
+    assert [tuple(row) for row in found.collect()] == [(1, 1, "d", 1, 1, 1, "b c")]
+    assert "posexplode" not in found._jdf.queryExecution().optimizedPlan().toString()
