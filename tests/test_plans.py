@@ -53,3 +53,18 @@ def test_invariants_build_no_posting_lists(spark, sf01):
 
 def test_score_preview_keeps_its_rows_per_task(spark, sf01):
     assert "TakeOrderedAndProject" in _plan(jobs.tfidf_preview(spark, sf01))
+
+
+def test_lines_are_rendered_after_the_sort_and_numbered_where_they_are_read(spark, tmp_path, monkeypatch):
+    scores = spark.createDataFrame([("b", "y", 0.5), ("a", "x", 1.0), ("a", "w", 2.0)], "doc string, term string, tfidf double")
+    sorted_columns, order_by = [], type(scores).orderBy
+    monkeypatch.setattr(type(scores), "orderBy", lambda df, *order: sorted_columns.append(df.columns) or order_by(df, *order))
+    sinks.write_tfidf(scores, str(tmp_path / "scores"))
+    assert sorted_columns == [["doc", "term", "tfidf"]]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        written = sinks.written_scores(spark, str(tmp_path / "scores"))
+        assert "SortMergeJoin" not in _plan(written)
+        assert [row.line for row in written.orderBy("position").collect()] == ["a\tw\t2.0", "a\tx\t1.0", "b\ty\t0.5"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
