@@ -1,19 +1,23 @@
 """TF-IDF scoring: term frequency times inverse document frequency.
 
 The per-document length and the per-term IDF are aggregates of the flat
-counts joined back to them. Joins (not windows) are used on purpose:
-adaptive execution broadcasts a side only when its measured size is under
-the broadcast threshold and otherwise splits skewed partitions of the
-sort-merge join, while a window over a very common term or a very long
-document would sit in one task.
+counts joined back to them: adaptive execution broadcasts a side only when
+its measured size is under the broadcast threshold and otherwise splits
+skewed partitions of the sort-merge join.
+
+Text folders are written in order, so their rows are dealt by ranges of
+terms or documents anyway. `weights_in_ranges` and `scores_in_ranges` take
+the totals there with a window, which moves nothing more. A term has one row
+per document and a document one per term, so neither outgrows a task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from termweave.operators.terms import document_length, idf, term_stats
+from termweave.operators.terms import document_length, idf, idf_value, term_stats
 
 
 def term_weights(counts: DataFrame, idfs: DataFrame) -> DataFrame:
@@ -21,6 +25,25 @@ def term_weights(counts: DataFrame, idfs: DataFrame) -> DataFrame:
     return counts.join(idfs.select("term", "idf"), "term").select("doc", "term", "n", "idf")
 
 
+def _group_in_order(key: str, then: str) -> WindowSpec:
+    # Ordered as the rows are written, so that they are sorted once.
+    return Window.partitionBy(key).orderBy(then).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def weights_in_ranges(counts: DataFrame, n_docs: Column) -> DataFrame:
+    """`term_weights` of all counts, dealt by ranges of terms: `doc, term, n, idf`."""
+    df = F.count(F.lit(1)).over(_group_in_order("term", "doc"))
+    return counts.repartitionByRange("term").withColumn("df", df).select(
+        "doc", "term", "n", idf_value(F.col("df"), n_docs).alias("idf"))
+
+
+def scores_in_ranges(weights: DataFrame) -> DataFrame:
+    """`tfidf_from_weights` of one folder's weights, dealt by ranges of documents: `doc, term, tfidf`."""
+    lengths = F.sum("n").over(_group_in_order("doc", "term"))
+    return weights.select("doc", "term", "n", "idf").repartitionByRange("doc").withColumn("doc_len", lengths).select(
+        "doc", "term", ((F.col("n").cast("double") / F.col("doc_len").cast("double")) * F.col("idf")).alias("tfidf"))
+
+
 def term_frequency(counts: DataFrame, lengths: DataFrame | None = None) -> DataFrame:
     """Share of its document's tokens that each term takes: `doc, term, tf`."""
     lengths = document_length(counts) if lengths is None else lengths

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from termweave.operators import index
+from pyspark.sql import functions as F
+
+from termweave.operators import index, scoring
 from termweave.plans import corpus, jobs, profile, search
 from termweave.plans.tables import Corpus
 from termweave.sources import sinks
@@ -68,3 +70,15 @@ def test_lines_are_rendered_after_the_sort_and_numbered_where_they_are_read(spar
         assert [row.line for row in written.orderBy("position").collect()] == ["a\tw\t2.0", "a\tx\t1.0", "b\ty\t0.5"]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rows_written_in_order_are_moved_once(spark):
+    counts = spark.createDataFrame([("x", "a", 1), ("y", "a", 3), ("x", "b", 1)], "term string, doc string, n bigint")
+    weights = scoring.weights_in_ranges(counts, F.lit(30))
+    assert {(r.doc, r.term, r.n, r.idf) for r in weights.collect()} == {("a", "x", 1, 1.0), ("b", "x", 1, 1.0), (
+        "a", "y", 3, counts.select(F.log10(F.lit(15.0))).first()[0])}
+    scores = scoring.scores_in_ranges(counts.withColumn("idf", F.lit(2.0)))
+    assert {tuple(r) for r in scores.collect()} == {("a", "x", 0.5), ("a", "y", 1.5), ("b", "x", 2.0)}
+    for rows, order in ((weights, ("term", "doc")), (scores, ("doc", "term"))):
+        plan = rows.sortWithinPartitions(*order)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1, plan
