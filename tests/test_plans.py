@@ -8,6 +8,7 @@ from termweave.operators import index, scoring
 from termweave.plans import corpus, jobs, profile, search
 from termweave.plans.tables import Corpus
 from termweave.sources import sinks
+from termweave.sources.corpus import named_lines
 
 
 def _plan(df) -> str:
@@ -72,6 +73,15 @@ def test_lines_are_rendered_after_the_sort_and_numbered_where_they_are_read(spar
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_lines_of_a_document_are_counted_in_one_task(spark):
+    lines = spark.createDataFrame([(f, i, "same words") for f in range(3) for i in range(1, 90)] + [(0, None, "no place")],
+                                  "file_id bigint, line_no bigint, text string").repartition(6)
+    entries = spark.createDataFrame([(f, f"d{f}") for f in range(3)], "file_id bigint, doc string")
+    found = named_lines(entries, lines.union(lines))
+    assert found.count() == 3 * 89 + 1
+    assert found.select("doc", F.spark_partition_id()).distinct().count() == 3
+
+
 def test_rows_written_in_order_are_moved_once(spark):
     counts = spark.createDataFrame([("x", "a", 1), ("y", "a", 3), ("x", "b", 1)], "term string, doc string, n bigint")
     weights = scoring.weights_in_ranges(counts, F.lit(30))
