@@ -11,7 +11,7 @@ State, under one root, as batch logs (see `BatchLog`):
 
 * `versions`: the entries that became current, per batch;
 * `file_counts`: per current entry, its `(doc, term, n)`;
-* `deltas`: per batch, the change of `n` for each `(term, doc)`;
+* `deltas`: per batch, the changes of `n` for each `(term, doc)`, one per file, summed when read;
 * `index`: per batch, the new index row of every term it touched
   (a null row when the term lost its last posting).
 
@@ -25,9 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from termweave.functions.text import strip_leading_bom
 from termweave.operators import index, terms
-from termweave.sources.corpus import distinct_lines
+from termweave.sources.corpus import named_lines
 from termweave.streaming.deltas import BatchLog, version_key
 
 VERSION_SCHEMA = T.StructType([
@@ -72,25 +71,21 @@ class IndexStore:
         self.versions.write(winners, batch_id)
 
         won = winners.select("file_id").join(batch_entries.select("file_id", "doc"), "file_id")
-        doc_lines = distinct_lines(lines.join(won.select("file_id"), "file_id", "left_semi")).join(won, "file_id").select(
-            "doc", "file_id", "line_no", strip_leading_bom(F.col("text"), F.col("line_no")).alias("text"))
-        new_counts = (terms.tokenize(doc_lines).groupBy("file_id", "doc", "term")
-                      .agg(F.count(F.lit(1)).alias("n")))
-        self.file_counts.write(new_counts, batch_id)
+        self.file_counts.write(terms.tokenize(named_lines(won, lines)).groupBy("file_id", "doc", "term")
+                               .agg(F.count(F.lit(1)).alias("n")), batch_id)
+        # Read back, so that the lines are not counted again.
+        new_counts = self.file_counts.read(batch_id).filter(F.col("batch_id") == batch_id)
 
         replaced = winners.select(F.col("replaced_id").alias("file_id")).filter(F.col("file_id").isNotNull())
         old_counts = self.file_counts.read(before).join(replaced, "file_id", "left_semi")
         deltas = (
             new_counts.select("term", "doc", "n")
             .unionByName(old_counts.select("term", "doc", (-F.col("n")).alias("n")))
-            .groupBy("term", "doc").agg(F.sum("n").alias("n"))
-            .filter(F.col("n") != 0)
         )
         self.deltas.write(deltas, batch_id)
 
         touched = self.deltas.read().filter(F.col("batch_id") == batch_id).select("term").distinct()
-        counts = (self.deltas.read(batch_id).join(touched, "term", "left_semi")
-                  .groupBy("term", "doc").agg(F.sum("n").alias("n")).filter(F.col("n") > 0))
+        counts = self.deltas.summed(["term", "doc"], "n", batch_id).join(touched, "term", "left_semi")
         rows = index.inverted_index(counts).select("term", "avg_freq", "postings_text")
         self.index_log.write(touched.join(rows, "term", "left"), batch_id)
 

@@ -9,6 +9,7 @@ from termweave.plans import corpus, jobs, profile, search
 from termweave.plans.tables import Corpus
 from termweave.sources import sinks
 from termweave.sources.corpus import named_lines
+from termweave.streaming.deltas import BatchLog
 
 
 def _plan(df) -> str:
@@ -92,3 +93,13 @@ def test_rows_written_in_order_are_moved_once(spark):
     for rows, order in ((weights, ("term", "doc")), (scores, ("doc", "term"))):
         plan = rows.sortWithinPartitions(*order)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1, plan
+
+
+def test_summed_batches_are_grouped_by_term_where_they_are(spark, scratch):
+    counts = spark.createDataFrame([("x", "a", 1), ("y", "a", 3), ("x", "b", 1)], "term string, doc string, n bigint")
+    log = BatchLog(spark, f"{scratch}/counts", counts.schema)
+    log.write(counts, 0)
+    log.write(counts, 1)
+    found = index.inverted_index(log.summed(["term", "doc"], "n"))
+    assert {r.term: r.postings_text for r in found.collect()} == {"x": "a:2;b:2;", "y": "a:6;"}
+    assert _plan(log.summed(["term", "doc"], "n").groupBy("term").count()).count("Exchange ") == 1
