@@ -30,10 +30,14 @@ def _group_in_order(key: str, then: str) -> WindowSpec:
     return Window.partitionBy(key).orderBy(then).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def weights_in_ranges(counts: DataFrame, n_docs: Column) -> DataFrame:
-    """`term_weights` of all counts, dealt by ranges of terms: `doc, term, n, idf`."""
+def weights_in_ranges(counts: DataFrame, n_docs: Column, in_ranges: bool = False) -> DataFrame:
+    """`term_weights` of all counts, dealt by ranges of terms: `doc, term, n, idf`.
+
+    Counts that are already dealt so (`in_ranges`) stay where they are.
+    """
     df = F.count(F.lit(1)).over(_group_in_order("term", "doc"))
-    return counts.repartitionByRange("term").withColumn("df", df).select(
+    dealt = counts if in_ranges else counts.repartitionByRange("term")
+    return dealt.withColumn("df", df).select(
         "doc", "term", "n", idf_value(F.col("df"), n_docs).alias("idf"))
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from termweave.operators import index, scoring
+from termweave.operators import index, scoring, terms
 from termweave.plans import corpus, jobs, profile, search
 from termweave.plans.tables import Corpus
-from termweave.sources import sinks
-from termweave.sources.corpus import named_lines
+from termweave.sources import folders, sinks
+from termweave.sources.corpus import lines_in_pieces, named_lines
 from termweave.streaming.deltas import BatchLog
 
 
@@ -95,6 +95,23 @@ def test_rows_written_in_order_are_moved_once(spark):
         assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1, plan
 
 
+def test_counts_for_ordered_folders_are_shuffled_once(spark):
+    lines = spark.createDataFrame([(1, 1, "b a b"), (1, 1, "b a b"), (1, 2500, "a"), (2, 1, "b"), (3, 1, " ")],
+                                  "file_id bigint, line_no bigint, text string")
+    entries = spark.createDataFrame([(1, "x"), (2, "x"), (3, "y")], "file_id bigint, doc string")
+    counts = terms.term_counts_in_ranges(lines_in_pieces(entries, lines))
+    assert {tuple(row) for row in counts.collect()} == {("a", "x", 2), ("b", "x", 3)}
+    plan = _plan(scoring.weights_in_ranges(counts, F.lit(3), in_ranges=True))
+    assert plan.count("Exchange rangepartitioning(term") == 1
+    assert "Exchange hashpartitioning(term" not in plan, plan
+
+
+def test_weights_between_two_jobs_are_compressed(spark, sf001, scratch):
+    jobs.tfidf_job(spark, sf001, f"{scratch}/weights", f"{scratch}/scores")
+    assert all(path.endswith(".txt.gz") for path in folders.part_files(spark, f"{scratch}/weights"))
+    assert all(path.endswith(".txt") for path in folders.part_files(spark, f"{scratch}/scores"))
+
+
 def test_summed_batches_are_grouped_by_term_where_they_are(spark, scratch):
     counts = spark.createDataFrame([("x", "a", 1), ("y", "a", 3), ("x", "b", 1)], "term string, doc string, n bigint")
     log = BatchLog(spark, f"{scratch}/counts", counts.schema)
